@@ -1,0 +1,21 @@
+"""Registered streaming jobs (re-exported for one import site)."""
+
+from pricelens.streaming.edges import stream_new_deal_edges
+from pricelens.streaming.ingest import stream_daily_ingest
+from pricelens.streaming.prices import (
+    stream_daily_discount_activity,
+    stream_discount_state,
+    stream_price_dedupe,
+    stream_sale_sessions,
+    stream_weekly_discount_activity,
+)
+
+__all__ = [
+    "stream_daily_discount_activity",
+    "stream_daily_ingest",
+    "stream_discount_state",
+    "stream_new_deal_edges",
+    "stream_price_dedupe",
+    "stream_sale_sessions",
+    "stream_weekly_discount_activity",
+]
