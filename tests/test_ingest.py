@@ -186,3 +186,10 @@ def test_discovery_inserts_once(spark, odd, scratch_dir):
     assert first["pool"] <= 3000 and first["survivors"] <= 1500
     again = ingest.run_discovery(spark, store)
     assert again["inserted"] == 0
+
+
+def test_app_list_flatten(spark):
+    rows = [(json.dumps({"applist": {"apps": [{"appid": 10, "name": "A"}, {"name": "no id"}, {"appid": 11, "name": ""}]}}),),
+            ("<html>error</html>",), (json.dumps({"applist": {}}),)]
+    out = payloads.flatten_app_list(spark.createDataFrame(rows, "body string"))
+    assert sorted((r.app_id, r.name) for r in out.collect()) == [(10, "A"), (11, "")]
