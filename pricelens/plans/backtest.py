@@ -23,8 +23,8 @@ def compute_backtest(hit_scores: DataFrame, titles: DataFrame, price_events: Dat
         .join(titles.where(is_paid()).select("app_id"), "app_id", "left_semi")
         .select("app_id", "target_discount", "horizon_days", "probability", utc_date("last_updated").alias("s"))
         .where(F.date_add(F.col("s"), F.col("horizon_days")) <= last_day)
-        .withColumn("_row", F.monotonically_increasing_id())
     )
+    key = ["app_id", "target_discount", "horizon_days", "s"]
     ev = first_arrivals(price_events).select(
         F.col("app_id").alias("e_app"), F.col("date").alias("e_date"), F.col("discount_pct").alias("e_disc"))
     hits = scored.join(
@@ -33,8 +33,8 @@ def compute_backtest(hit_scores: DataFrame, titles: DataFrame, price_events: Dat
         & (ev["e_date"] <= F.date_add(scored["s"], scored["horizon_days"]))
         & (ev["e_disc"] >= scored["target_discount"]),
         "left_semi",
-    ).select("_row", F.lit(1).alias("label"))
-    labelled = scored.join(hits, "_row", "left").withColumn("label", F.coalesce("label", F.lit(0)))
+    ).select(*key).distinct().withColumn("label", F.lit(1))
+    labelled = scored.join(hits, key, "left").withColumn("label", F.coalesce("label", F.lit(0)))
     return binary_metrics(labelled, ["target_discount", "horizon_days"])
 
 
