@@ -37,6 +37,7 @@ def _details(spark, rows):
 
 
 def test_details_payload_cases(spark):
+    # Store answers made up for the test, including broken ones.
     good = {"1": {"success": True, "data": {
         "type": "game", "name": "G", "genres": [{"id": "3", "description": "RPG"}], "publishers": ["P"],
         "release_date": {"coming_soon": False, "date": "21 Dec, 2020"},
@@ -94,6 +95,7 @@ def test_release_dates_agree_with_strptime(spark, odd):
 
 
 def test_review_stats_cases(spark):
+    # Review-statistics answers made up for the test.
     rows = [
         (1, 1, dt.datetime(2027, 1, 4), json.dumps({"appid": 1, "name": "A", "positive": 90, "negative": 10})),
         (2, 2, dt.datetime(2027, 1, 4), json.dumps({"appid": 2, "name": None, "positive": 5, "negative": 1})),
@@ -107,6 +109,7 @@ def test_review_stats_cases(spark):
 
 
 def test_history_payload_cases(spark):
+    # External price-history answers made up for the test.
     hist = [
         {"timestamp": "2026-12-04T23:30:00-08:00", "deal": {"price": {"amount": 4.99, "currency": "USD"}, "cut": 0}},
         {"timestamp": "2026-11-26T01:00:00+02:00", "deal": {"price": {"amount": None}, "cut": 50}},
@@ -189,6 +192,7 @@ def test_discovery_inserts_once(spark, odd, scratch_dir):
 
 
 def test_app_list_flatten(spark):
+    # App-list answers made up for the test.
     rows = [(json.dumps({"applist": {"apps": [{"appid": 10, "name": "A"}, {"name": "no id"}, {"appid": 11, "name": ""}]}}),),
             ("<html>error</html>",), (json.dumps({"applist": {}}),)]
     out = payloads.flatten_app_list(spark.createDataFrame(rows, "body string"))

@@ -21,6 +21,7 @@ def _like(name, term):
 
 
 def test_search_cases(spark):
+    # Title names and searches are made up for the test.
     titles = _titles(spark, [
         (1, "Counter-Strike", 500), (2, "counter clock", 900), (3, "Café Racer", 10),
         (4, "CAFÉ noir", 20), (5, "Árbol", None), (6, "a%b", 5), (7, "ab", 1),
