@@ -112,3 +112,22 @@ def stream_new_deal_edges(spark: SparkSession, root: str, max_files_per_trigger:
 
     run_to_end(edges_stream(source), process, f"{base}/checkpoint")
     return sinks.read_current(spark, out, EDGE_SCHEMA)
+
+
+# Reference SQL (DuckDB): edges from first arrivals in arrival order.
+NEW_DEAL_EDGES_SQL = """
+WITH ev AS (
+  SELECT * FROM price_events
+  QUALIFY row_number() OVER (PARTITION BY app_id, date, source ORDER BY landed_at, seq) = 1
+), seen AS (
+  SELECT *, max(date) OVER (PARTITION BY app_id ORDER BY landed_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM ev
+), acc AS (
+  SELECT *, lag(date) OVER (PARTITION BY app_id ORDER BY landed_at, seq) AS previous_date,
+         lag(discount_pct) OVER (PARTITION BY app_id ORDER BY landed_at, seq) AS previous_discount_pct,
+         row_number() OVER (PARTITION BY app_id ORDER BY landed_at, seq) AS n
+  FROM seen WHERE prev_max IS NULL OR date >= prev_max
+)
+SELECT app_id, date, source, price, discount_pct, previous_date, previous_discount_pct::INT AS previous_discount_pct
+FROM acc WHERE n > 1 AND discount_pct > 0 AND (previous_discount_pct IS NULL OR previous_discount_pct = 0)
+"""
