@@ -28,6 +28,13 @@ LANDED = T.StructType([
     T.StructField("app_id", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
     T.StructField("body", T.StringType()),
 ])
+# Staged payload parts are partitioned by the UTC month of fetched_at.
+STAGED = T.StructType(LANDED.fields + [T.StructField("month", T.IntegerType())])
+
+
+def _fetch_month(ts) -> F.Column:
+    d = utc_date(ts)
+    return (F.year(d) * 100 + F.month(d)).cast("int")
 REJECT_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()), T.StructField("app_id", T.LongType()),
     T.StructField("date", T.DateType()), T.StructField("fetched_at", T.TimestampType()),
@@ -54,12 +61,17 @@ def stream_daily_ingest(spark: SparkSession, root: str, max_files_per_trigger: i
     source = _landed(details, "details").unionByName(_landed(reviews, "reviews"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_rows(batch.select(*LANDED.fieldNames()), staged_path, part=f"batch-{batch_id:09d}")
-        landed = sinks.read_current(spark, staged_path, LANDED)
+        staged = batch.select(*LANDED.fieldNames()).withColumn("month", _fetch_month("fetched_at"))
+        sinks.append_rows(staged.repartition("month"), staged_path, partition_by=["month"],
+                          part=f"batch-{batch_id:09d}")
+        landed = sinks.read_current(spark, staged_path, STAGED)
         touched = batch.select("app_id", utc_date("fetched_at").alias("date")).distinct().cache()
         if touched.isEmpty():
             return
-        keyed = landed.withColumn("date", utc_date("fetched_at")).join(touched, ["app_id", "date"], "left_semi")
+        months = [r[0] for r in staged.select("month").distinct().collect()]
+        keyed = (landed.where(F.col("month").isin(months)).drop("month")
+                 .withColumn("date", utc_date("fetched_at")).join(touched, ["app_id", "date"], "left_semi"))
+        landed = landed.drop("month")
         det = keyed.where(F.col("kind") == "details").drop("kind", "date")
         rev = keyed.where(F.col("kind") == "reviews").drop("kind", "date")
         titles = store.read("titles")
