@@ -46,8 +46,12 @@ def _landed(stream: DataFrame, kind: str) -> DataFrame:
     return stream.select(F.lit(kind).alias("kind"), "fetch_id", "app_id", "fetched_at", "body")
 
 
-def stream_daily_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New daily price events written by the incremental ingest over all landed payloads."""
+def stream_daily_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                        compact_every: int = 50) -> DataFrame:
+    """New daily price events written by the incremental ingest over all landed payloads.
+
+    Every ``compact_every`` batches the staged payload parts are folded into one version.
+    """
     base = work_dir(spark, "daily-ingest")
     store = Store(spark, root, f"{base}/tables")
     staged_path = f"{base}/landed"
@@ -91,6 +95,8 @@ def stream_daily_ingest(spark: SparkSession, root: str, max_files_per_trigger: i
         for name in DERIVED_TABLES:
             store.replace(name, delete_keys(store.read(name), newly_free.select("app_id"), ["app_id"]))
         touched.unpersist()
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            sinks.compact(spark, staged_path, STAGED, partition_by=["month"], cluster_by=["month"])
 
     run_to_end(source, process, f"{base}/checkpoint")
     return out.read()
