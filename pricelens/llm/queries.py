@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import contamination, line_cleaning, mixture, packing, repeated_windows, secret_ledger, toxicity, warc_chunks
+from pricelens.llm import class_model, contamination, line_cleaning, mixture, near_duplicates, packing, repeated_windows, secret_ledger, toxicity, warc_chunks
 from pricelens.llm.shared_folder import new_folder
 from pricelens.sources.tables import table_path
 
@@ -70,3 +70,21 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     archives = warc_chunks.write(_table(spark, root, "pages"), new_folder(spark, "archives"))
     ends = warc_chunks.read(archives).where("is_last")
     return ends.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", (F.col("chunk_no") + 1).alias("n_chunks"))
+
+
+def class_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its log10 probability under a unigram and under a class model.
+
+    One id in seven is held out and takes no part in learning.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    rows, n = class_model.sliced(_table(spark, root, "documents"), ~held_out, "doc_id", "text", class_model.SLICE_BYTES)
+    model = class_model.fit(rows, n)
+    scored = class_model.score(rows, n, model)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its number of shingles and the smallest id among its near duplicates."""
+    return near_duplicates.groups(_table(spark, root, "documents"))
