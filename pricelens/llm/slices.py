@@ -22,7 +22,7 @@ def by_id(documents: DataFrame, id_col: str, text_col: str, slice_bytes: int = S
     n = max(1, -(-total // slice_bytes))
     cuts = rows.select(F.col("doc_id").cast("double")).approxQuantile(
         "doc_id", [i / n for i in range(1, n)], 0.2 / n) if n > 1 else []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *sorted({*cuts, 0.0}), float("inf")]
     cutter = Bucketizer(splits=splits, inputCol="_id", outputCol="_slice", handleInvalid="keep")
     placed = cutter.transform(rows.withColumn("_id", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("nan")))))
     loose = -1 - F.pmod(F.xxhash64("text"), F.lit(n))
