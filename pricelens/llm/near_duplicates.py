@@ -153,11 +153,24 @@ def _sender(n_buckets: int) -> object:
     return run
 
 
-def _shared_counts(table: pa.Table) -> pa.Table:
-    """How many of its signatures in this bucket each document shares with another."""
-    _, refs, _ = _shared(table)
-    refs, counts = np.unique(refs, return_counts=True)
-    return pa.table({"ref": pa.array(refs, pa.int64()), "shared": pa.array(counts, pa.int64())})
+def _shared_counts(n_buckets: int) -> object:
+    """How many of its signatures in a bucket each document shares with another, packed by document."""
+    def run(table: pa.Table) -> pa.Table:
+        refs, counts = np.unique(_shared(table)[1], return_counts=True)
+        keys = mix(refs.view(np.uint64))
+        order = np.argsort(keys)
+        found = list(bucket_ranges(keys[order], n_buckets))
+        return pa.table({"part": pa.array([b for b, _, _ in found], pa.int64()),
+                         "refs": pa.array([pack(refs[order[i:j]]) for _, i, j in found], pa.binary()),
+                         "counts": pa.array([pack(counts[order[i:j]]) for _, i, j in found], pa.binary())})
+    return run
+
+
+def _total_counts(table: pa.Table) -> pa.Table:
+    """Sums of the packed counts, one row per document and band."""
+    refs, counts = [np.concatenate([unpack(v, np.int64) for v in table[c].to_pylist()]) for c in ("refs", "counts")]
+    refs, at = np.unique(refs, return_inverse=True)
+    return pa.table({"ref": refs, "shared": np.bincount(at, counts, len(refs)).astype(np.int64)})
 
 
 def _shared(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -235,7 +248,8 @@ def groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     total = docs.agg(F.sum("n_shingles")).first()[0] or 0
     n = 1 + total // BUCKET_SIGNATURES
     sent = texts.where("doc_id IS NOT NULL").mapInArrow(_sender(n), "bucket long, keys binary, refs binary")
-    shared = sent.groupBy("bucket").applyInArrow(_shared_counts, "ref long, shared long").groupBy("ref").agg(F.sum("shared").alias("shared"))
+    shared = sent.groupBy("bucket").applyInArrow(_shared_counts(n), "part long, refs binary, counts binary")
+    shared = shared.groupBy("part").applyInArrow(_total_counts, "ref long, shared long")
     shared = shared.select(F.shiftright("ref", 1).alias("doc_id"), F.col("ref").bitwiseAND(1).alias("which"), "shared")
     needs = docs.select("doc_id", "set_hash", F.explode(F.array(F.struct(F.lit(0).alias("which"), F.col("need0").alias("need")), F.struct(F.lit(1).alias("which"), F.col("need1").alias("need")))).alias("n")).select("doc_id", "set_hash", "n.*")
     alive = needs.join(shared, ["doc_id", "which"]).where("shared >= need").select("set_hash").distinct()
