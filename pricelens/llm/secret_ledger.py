@@ -91,7 +91,7 @@ def _scan_unseen(rows: DataFrame, ledger: str, rules: tuple[Rule, ...]) -> None:
         F.when(F.array_contains("kinds", r.kind), F.struct(
             F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"), _spans(F.col("content"), r).alias("spans")))
         for r in rules])).alias("s"))
-    scanned.where("s IS NOT NULL").select("blob", "s.*").write.mode("append").parquet(ledger)
+    scanned.where("s IS NOT NULL").select("blob", "s.*").dropDuplicates(["blob", "kind"]).write.mode("append").parquet(ledger)
 
 
 def _spans(text: Column, rule: Rule) -> Column:
