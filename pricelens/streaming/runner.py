@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -17,13 +16,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """Fresh folder for one stream run under the cluster's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    Only a local-mode session without one falls back to a new local temporary folder.
+    Without one, the folder lies in the warehouse, which all executors share as well.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streams")
-        root = tempfile.mkdtemp(prefix="pricelens-streams-")
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_streams"
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 

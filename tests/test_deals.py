@@ -4,8 +4,9 @@ import json
 import pytest
 
 from pricelens import schemas
+from pricelens.operators.keyed import first_arrivals
 from pricelens.plans import deals
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -19,11 +20,39 @@ def test_summary_and_breakdown_match_sql(spark, odd):
     assert_same(deals.deal_breakdown(spark, odd), odd, deals.DEAL_BREAKDOWN_SQL)
 
 
+def _expected_lists(spark, root):
+    """Ids of both lists, worked out title by title from the keyed events."""
+    read = lambda name: spark.read.parquet(f"{root}/{name}.parquet").collect()
+    names = {t.app_id for t in read("titles") if not t.is_free}
+    score = {d.app_id: d.composite_score for d in read("deal_scores")}
+    history = {}
+    for e in first_arrivals(spark.read.parquet(f"{root}/price_events.parquet")).collect():
+        if e.app_id in names:
+            history.setdefault(e.app_id, []).append(e)
+    best = lambda v: (v is None, -(v or 0))
+    top, new = [], []
+    for app_id, events in history.items():
+        events.sort(key=lambda e: (e.date, e.landed_at, e.seq), reverse=True)
+        if app_id in score:
+            top += [(*best(score[app_id]), app_id) for e in events if e.date == events[0].date and (e.discount_pct or 0) > 0]
+        if len(events) > 1 and (events[0].discount_pct or 0) > 0 and not events[1].discount_pct:
+            new.append((-events[0].discount_pct, *best(score.get(app_id)), app_id))
+    return [row[-1] for row in sorted(top)[:5]], [row[-1] for row in sorted(new)[:5]]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_lists_match_sql(spark, which, request):
+def test_lists_follow_the_keyed_history(spark, which, request):
     root = request.getfixturevalue(which)
-    assert_same(deals.top_deals(spark, root), root, deals.TOP_DEALS_SQL)
-    assert_same(deals.new_deals(spark, root), root, deals.NEW_DEALS_SQL)
+    top, new = _expected_lists(spark, root)
+    assert [r.app_id for r in deals.top_deals(spark, root).orderBy("position").collect()] == top
+    assert [r.app_id for r in deals.new_deals(spark, root).orderBy("position").collect()] == new
+
+
+def test_snapshot_keeps_null_fields(spark):
+    row = "position int, app_id long, name string, price double, discount_pct int, deal_score double"
+    snapshot = deals.compute_snapshot(spark.createDataFrame([], row), spark.createDataFrame([(1, 7, "g", None, 20, None)], row))
+    deal = json.loads(snapshot.first().document)["new_deals"][0]
+    assert deal["deal_score"] is None and deal["price"] is None
 
 
 def _titles(spark, rows):
@@ -63,19 +92,19 @@ def test_deal_score_missing_inputs_are_zero(spark):
 
 def test_wilson_values(spark):
     from pricelens.functions.scalars import wilson_lower_bound
-    df = spark.createDataFrame([(5, 5), (9500, 10000), (0, 0)], "p long, n long")
+    df = spark.createDataFrame([(3, 4), (80, 100), (0, 0)], "p long, n long")
     got = [r[0] for r in df.select(wilson_lower_bound("p", "n")).collect()]
-    assert got[0] == pytest.approx(0.5655, abs=1e-3)
-    assert got[1] == pytest.approx(0.9456, abs=1e-3)
+    assert got[0] == pytest.approx(0.3006, abs=1e-3)
+    assert got[1] == pytest.approx(0.7112, abs=1e-3)
     assert got[2] == 0.0
 
 
 def test_breakdown_golden(spark):
-    stored = spark.createDataFrame([(1, 86.0, 0.9, 0.75, 0.95, None)], schemas.DEAL_SCORES)
+    stored = spark.createDataFrame([(1, 50.0, 0.5, 0.4, 0.8, None)], schemas.DEAL_SCORES)
     rows = {r.component: r for r in deals.breakdown(stored).collect()}
-    assert rows["discount_ratio"].contribution == 36.0
-    assert rows["hit_probability"].contribution == pytest.approx(26.2, abs=0.1)
-    assert rows["review_confidence"].contribution == pytest.approx(23.8, abs=0.1)
+    assert rows["discount_ratio"].contribution == 20.0
+    assert rows["hit_probability"].contribution == pytest.approx(14.0)
+    assert rows["review_confidence"].contribution == pytest.approx(20.0)
     assert sum(r.share for r in rows.values()) == pytest.approx(1.0)
 
 
@@ -84,9 +113,9 @@ def test_snapshot_document(spark, sf001, scratch_dir):
     row = snap.collect()[0]
     doc = json.loads(row.document)
     assert set(doc) == {"generated_at", "top_deals", "new_deals"}
-    top = duck(sf001, deals.TOP_DEALS_SQL)
-    assert [d["app_id"] for d in doc["top_deals"]] == list(top["app_id"])
-    assert [d.app_id for d in row.new_deals] == list(duck(sf001, deals.NEW_DEALS_SQL)["app_id"])
+    top, new = _expected_lists(spark, sf001)
+    assert [d["app_id"] for d in doc["top_deals"]] == top
+    assert [d.app_id for d in row.new_deals] == new
     assert doc["generated_at"].endswith("+00:00")
     deals.write_snapshot(snap, f"{scratch_dir}/snapshot")
     text = spark.read.text(f"{scratch_dir}/snapshot").collect()

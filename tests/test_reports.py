@@ -58,3 +58,10 @@ def test_publisher_bucket_golden(spark):
     out = reports.bucket_publishers(titles, reports.top_values(titles, "publisher", 2))
     got = {r.publisher: r.publisher_bucket for r in out.collect()}
     assert got == {"A": "A", "B": "B", "C": "Other", None: "Unknown"}
+
+
+def test_titles_from_files_of_different_ages(spark, scratch_dir):
+    old = "app_id long, name string"
+    spark.createDataFrame([(1, "old")], old).write.parquet(f"{scratch_dir}/titles.parquet")
+    spark.createDataFrame([(2, "new", True)], f"{old}, is_free boolean").write.mode("append").parquet(f"{scratch_dir}/titles.parquet")
+    assert {r.app_id: r.is_free for r in reports.titles_conform(spark, scratch_dir).collect()} == {1: False, 2: True}
