@@ -7,9 +7,8 @@ principle, similar documents agree in at least one whole segment, and in all but
 1. Every document sends a signature per filled segment to the task that owns that part of the
    signature space, which counts for each document how many signatures others have too. A
    document with more than H segments of its own cannot have a partner and is done.
-2. The remaining documents, one of each group of equal sets, index their segments, and for some
-   segments also all subsets that lack one shingle, which catch a difference of one. Each
-   document probes its cheapest signatures only, until they add up to more than H.
+2. The remaining documents, one of each group of equal sets, index their segments. Each document
+   probes its cheapest signatures only, as many as make up more than H with its own ones.
 3. Documents that meet are compared exactly, block by block; a block returns a spanning forest
    of its links, never all pairs.
 """
