@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.shared_folder import written
+
 LEDGER = "blob string, kind string, version string, spans array<struct<start: int, end: int>>"
 
 
@@ -55,6 +57,8 @@ def scan(files: DataFrame, ledger: str, path_col: str, content_col: str,
     found = found.where(F.size("spans") > 0).dropDuplicates(["blob", "kind"])
     found = found.groupBy("blob").agg(F.flatten(F.collect_list(F.transform(
         "spans", lambda s: F.struct(s["start"].alias("start"), F.col("kind_no"), F.col("kind"), s["end"].alias("end"))))).alias("findings"))
+    # Written, so that the join below reads two plain shuffles and Spark can split a content with many copies.
+    found = written(found, "secret-findings")
     none = F.array().cast(found.schema["findings"].dataType)
     return rows.select("path", "blob").join(found, "blob", "left").select(
         "path", "blob", F.coalesce(F.array_sort("findings"), none).alias("findings"))
