@@ -1,30 +1,23 @@
-"""New-deal edges: per-title keyed state over the stream of landed price rows.
+"""New-deal edges: changes of a title's price from no discount to a discount.
 
-The state of a title is the set of (date, source) keys already seen (so only first
-arrivals count) and the last accepted row. Rows are taken in arrival order; a row
-dated before the last accepted one is ignored; an accepted row with a discount after
-a row without one is an edge. Spark keeps the state per title in its state store, so
-a batch only touches the titles it contains.
+Only the first arrival of a (title, date, source) counts. Rows are taken in arrival order; a
+row dated before the last accepted one is ignored; an accepted row with a discount after a row
+without one is an edge. The stream de-duplicates through the keyed price table and keeps one row
+per title, the last accepted one, so a batch costs what its own rows cost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pricelens import schemas
 from pricelens.operators.keyed import first_arrivals
 from pricelens.sources import sinks
 from pricelens.sources.tables import table_path
-from pricelens.streaming.runner import file_stream, run_to_end, work_dir
-from pricelens.udfs import ship_with_tasks
-
-ship_with_tasks(__name__)
+from pricelens.streaming.prices import KeyedPrices, ResultTable, stream_prices
+from pricelens.streaming.runner import file_stream, work_dir
 
 EDGE_SCHEMA = T.StructType([
     T.StructField("app_id", T.LongType()), T.StructField("date", T.DateType()),
@@ -33,85 +26,57 @@ EDGE_SCHEMA = T.StructType([
     T.StructField("previous_discount_pct", T.IntegerType()),
 ])
 
-TITLE_STATE = T.StructType([
-    T.StructField("seen", T.ArrayType(T.StringType())),
-    T.StructField("has_last", T.BooleanType()),
-    T.StructField("last_date", T.DateType()),
-    T.StructField("last_discount", T.IntegerType()),
-])
+
+def _accepted(events: DataFrame, last: DataFrame | None = None) -> DataFrame:
+    """Keyed rows not dated before an earlier arrival, each with the accepted row before it.
+
+    ``last`` holds rows accepted earlier, one per title; they come first and are marked carried.
+    """
+    rows = events.withColumn("carried", F.lit(False))
+    if last is not None:
+        rows = rows.unionByName(last.withColumn("carried", F.lit(True)))
+    order = Window.partitionBy("app_id").orderBy(F.col("carried").desc(), "landed_at", "seq")
+    # The last accepted date before a row is the latest date among all rows before it.
+    latest = F.max("date").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    accepted = rows.withColumn("_latest", latest).where(F.col("_latest").isNull() | (F.col("date") >= F.col("_latest")))
+    return accepted.drop("_latest").withColumns({
+        "previous_date": F.lag("date").over(order), "previous_discount_pct": F.lag("discount_pct").over(order),
+        "has_previous": F.lag(F.lit(True)).over(order).isNotNull(), "place": F.row_number().over(order)})
 
 
-def _is_null(v) -> bool:
-    return v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA or v is pd.NaT
-
-
-def _step_title(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["landed_at", "seq"], kind="stable")
-    if state.exists:
-        seen_list, has_last, last_date, last_disc = state.get
-        seen = set(seen_list or [])
-    else:
-        seen, has_last, last_date, last_disc = set(), False, None, None
-    out = []
-    for r in rows.itertuples(index=False):
-        k = f"{r.date}|{r.source}"
-        if k in seen:
-            continue
-        seen.add(k)
-        disc = None if _is_null(r.discount_pct) else int(r.discount_pct)
-        if not has_last:
-            has_last, last_date, last_disc = True, r.date, disc
-            continue
-        if r.date < last_date:
-            continue
-        if disc is not None and disc > 0 and (last_disc is None or last_disc == 0):
-            out.append((int(r.app_id), r.date, r.source, None if _is_null(r.price) else float(r.price), disc,
-                        last_date, last_disc))
-        last_date, last_disc = r.date, disc
-    state.update((sorted(seen), has_last, last_date, last_disc))
-    yield pd.DataFrame(out, columns=EDGE_SCHEMA.fieldNames()).astype(
-        {"app_id": "int64", "discount_pct": "Int32", "previous_discount_pct": "Int32"})
-
-
-def edges_stream(prices: DataFrame) -> DataFrame:
-    """Streaming edges from a stream of landed price rows."""
-    return prices.groupBy("app_id").applyInPandasWithState(
-        _step_title, EDGE_SCHEMA, TITLE_STATE, "append", GroupStateTimeout.NoTimeout)
+def _edges(accepted: DataFrame) -> DataFrame:
+    return accepted.where(
+        F.col("has_previous") & (F.col("discount_pct") > 0) & (F.coalesce("previous_discount_pct", F.lit(0)) == 0)
+        & ~F.col("carried")).select(*EDGE_SCHEMA.fieldNames())
 
 
 def new_deal_edges(price_events: DataFrame) -> DataFrame:
-    """The same edges computed in one batch pass (windows in arrival order per title).
+    """All edges, computed in one batch pass."""
+    return _edges(_accepted(first_arrivals(price_events).select(*schemas.PRICE_EVENTS.fieldNames())))
 
-    The last accepted date before a row is the running maximum of earlier first-arrival
-    dates, so a row is accepted when its date is not below that maximum.
-    """
-    ev = first_arrivals(price_events)
-    order = Window.partitionBy("app_id").orderBy("landed_at", "seq")
-    seen = ev.withColumn("_prev_max", F.max("date").over(order.rowsBetween(Window.unboundedPreceding, -1)))
-    accepted = seen.where(F.col("_prev_max").isNull() | (F.col("date") >= F.col("_prev_max")))
-    lagged = accepted.select(
-        "*",
-        F.lag("date").over(order).alias("previous_date"),
-        F.lag("discount_pct").over(order).alias("previous_discount_pct"),
-        F.lag(F.lit(1)).over(order).alias("_has_prev"),
-    )
-    return lagged.where(
-        F.col("_has_prev").isNotNull() & (F.col("discount_pct") > 0)
-        & (F.col("previous_discount_pct").isNull() | (F.col("previous_discount_pct") == 0))
-    ).select(*EDGE_SCHEMA.fieldNames())
-
-
-def stream_new_deal_edges(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """All new-deal edges emitted by the stateful stream over the landed price rows."""
-    base = work_dir(spark, "new-deal-edges")
-    source = file_stream(spark, table_path(root, "price_events"), schemas.PRICE_EVENTS, max_files_per_trigger)
-    out = f"{base}/edges"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_rows(batch, out, part=f"batch-{batch_id:09d}")
+def stream_new_deal_edges(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                          work: str | None = None) -> DataFrame:
+    """All new-deal edges found while price rows stream in.
 
-    run_to_end(edges_stream(source), process, f"{base}/checkpoint")
-    return sinks.read_current(spark, out, EDGE_SCHEMA)
+    ``work`` is the folder that holds the stream's checkpoint and tables; a stream started
+    again with the same folder goes on where it stopped.
+    """
+    work = work or work_dir(spark, "new-deal-edges")
+    edges = f"{work}/edges"
+    last = ResultTable(spark, f"{work}/last_accepted", schemas.PRICE_EVENTS, ["app_id"])
+
+    def update(passed: DataFrame, keyed: KeyedPrices, batch_id: int) -> None:
+        known = last.read().join(passed.select("app_id").distinct(), "app_id", "left_semi")
+        accepted = _accepted(passed, known)
+        sinks.append_rows(_edges(accepted), edges, part=sinks.batch_name(batch_id))
+        newest = accepted.groupBy("app_id").agg(
+            F.max_by(F.struct(*schemas.PRICE_EVENTS.fieldNames()), "place").alias("row")).select("row.*")
+        last.upsert(newest, batch_id)
+
+    source = file_stream(spark, table_path(root, "price_events"), schemas.PRICE_EVENTS, max_files_per_trigger)
+    stream_prices(source, work, last, update)
+    return sinks.read_current(spark, edges, EDGE_SCHEMA)
 
 
 # Reference SQL (DuckDB): edges from first arrivals in arrival order.

@@ -4,7 +4,8 @@ Both payload streams are unioned and landed into staging tables. For every
 (title, UTC day) a batch touches, the batch ingest rules are re-applied to all staged
 payloads of that key, and the key's output rows are replaced; free flags and score
 clean-up are re-derived for the titles it touches. The outcome after the last batch
-equals one batch ingest over all payloads, however the payloads were split.
+equals one batch ingest over all payloads, however the payloads were split. At the end
+of a run the new events are appended to the stored price events, each key once.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from pyspark.sql import types as T
 
 from pricelens import schemas
 from pricelens.functions.scalars import utc_date
-from pricelens.operators.keyed import delete_keys, first_per_key
-from pricelens.plans.ingest import DERIVED_TABLES, apply_free_flags, compute_daily_ingest
+from pricelens.operators.keyed import PRICE_KEY, delete_keys, first_per_key
+from pricelens.plans.ingest import DERIVED_TABLES, apply_free_flags, compute_daily_ingest, with_arrival
 from pricelens.sources import payloads, sinks
 from pricelens.sources.store import Store
-from pricelens.sources.tables import table_path
+from pricelens.sources.tables import read_table, table_path
 from pricelens.streaming.prices import ResultTable
 from pricelens.streaming.runner import file_stream, run_to_end, work_dir
 
@@ -47,18 +48,21 @@ def _landed(stream: DataFrame, kind: str) -> DataFrame:
 
 
 def stream_daily_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
-                        compact_every: int = 50) -> DataFrame:
+                        compact_every: int = 50, work: str | None = None) -> DataFrame:
     """New daily price events written by the incremental ingest over all landed payloads.
 
-    Every ``compact_every`` batches the staged payload parts are folded into one version.
+    ``work`` is the folder that holds the stream's checkpoint and, under ``tables``, the tables
+    it writes; a stream started again with the same folder goes on where it stopped. Every
+    ``compact_every`` batches the staged payload parts of earlier batches are folded into one.
     """
-    base = work_dir(spark, "daily-ingest")
+    base = work or work_dir(spark, "daily-ingest")
     store = Store(spark, root, f"{base}/tables")
     staged_path = f"{base}/landed"
     out = ResultTable(spark, f"{base}/new_price_events", schemas.NEW_PRICE_EVENTS, ["app_id", "date"])
     rejects = ResultTable(spark, f"{base}/currency_rejects", REJECT_SCHEMA, ["fetch_id"])
-    seed_titles = store.read("titles")
-    seed_events = store.read("price_events").select("app_id", "date", "source")
+    # Compared with the tables as they were before the stream began, a replayed batch gives the same rows.
+    seed_titles = read_table(spark, root, "titles")
+    seed_events = read_table(spark, root, "price_events").select("app_id", "date", "source")
 
     details = file_stream(spark, table_path(root, "detail_payloads"), schemas.DETAIL_PAYLOADS, max_files_per_trigger)
     reviews = file_stream(spark, table_path(root, "review_payloads"), schemas.REVIEW_PAYLOADS, max_files_per_trigger)
@@ -67,7 +71,7 @@ def stream_daily_ingest(spark: SparkSession, root: str, max_files_per_trigger: i
     def process(batch: DataFrame, batch_id: int) -> None:
         staged = batch.select(*LANDED.fieldNames()).withColumn("month", _fetch_month("fetched_at"))
         sinks.append_rows(staged.repartition("month"), staged_path, partition_by=["month"],
-                          part=f"batch-{batch_id:09d}")
+                          part=sinks.batch_name(batch_id))
         landed = sinks.read_current(spark, staged_path, STAGED)
         touched = batch.select("app_id", utc_date("fetched_at").alias("date")).distinct().cache()
         if touched.isEmpty():
@@ -80,8 +84,8 @@ def stream_daily_ingest(spark: SparkSession, root: str, max_files_per_trigger: i
         rev = keyed.where(F.col("kind") == "reviews").drop("kind", "date")
         titles = store.read("titles")
         res = compute_daily_ingest(det, rev, titles, seed_events)
-        out.upsert(res.new_events, replace_keys=touched)
-        rejects.upsert(res.rejects, replace_keys=touched)
+        out.upsert(res.new_events, batch_id, replace_keys=touched)
+        rejects.upsert(res.rejects, batch_id, replace_keys=touched)
         # Free flags follow each touched title's latest usable details payload overall.
         all_det = landed.where(F.col("kind") == "details").drop("kind").join(
             touched.select("app_id").distinct(), "app_id", "left_semi")
@@ -99,4 +103,8 @@ def stream_daily_ingest(spark: SparkSession, root: str, max_files_per_trigger: i
             sinks.compact(spark, staged_path, STAGED, partition_by=["month"], cluster_by=["month"])
 
     run_to_end(source, process, f"{base}/checkpoint")
+    stored = store.read("price_events").select(*PRICE_KEY)
+    unseen = out.read().join(stored, list(PRICE_KEY), "left_anti")
+    if not unseen.isEmpty():
+        store.append("price_events", with_arrival(unseen, store.read("price_events")))
     return out.read()

@@ -13,9 +13,9 @@ from pricelens.sources import sinks
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """Fresh folder for one stream run under the cluster's shared checkpoint folder.
+    """Fresh folder for one stream under the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+    A stream that is given its own folder instead goes on there where it stopped. The fresh folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
     Without one, the folder lies in the warehouse, which all executors share as well.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
