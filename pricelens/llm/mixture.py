@@ -2,9 +2,9 @@
 
 Source i gets the weight p_i ** a / sum(p ** a), where p_i is its share of all words. The
 exponent a is bisected until the mixture just meets a limit on repetition or a target entropy.
-The weights are then realised by blocks: each source is dealt into blocks by a hash, every epoch
-puts the blocks in another order, and the last epoch takes blocks until the source's budget is
-used up.
+The weights are then realised by blocks: each source is dealt into blocks by a hash of whole
+rows, so that copies of a text spread over all blocks. Every epoch puts the blocks in another
+order, and the last epoch takes blocks until the source's budget is used up.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def draw(documents: DataFrame, source_col: str = "source", text_col: str = "text
 
     Every document is used at least once. Reading by ``position`` (0 to 1) gives each source its
     weight in every part of the mixture. Rows without a source form a source of their own; null
-    and empty texts have no words and are used once. Repeated rows are dealt alike. Existing
+    and empty texts have no words and are used once. Rows equal in all columns are dealt alike. Existing
     columns called n_words, epoch or position are replaced.
     """
     kept = [c for c in documents.columns if c.lower() not in ("n_words", "epoch", "position")]
@@ -59,7 +59,7 @@ def draw(documents: DataFrame, source_col: str = "source", text_col: str = "text
     rows = documents.select(
         F.struct(*kept).alias("row"), source.alias("source"),
         F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(WORD)).cast("long").alias("n_words"),
-        F.pmod(F.xxhash64(text_col), F.lit(BLOCKS)).cast("int").alias("block"))
+        F.pmod(F.xxhash64(text_col, *_hashable(documents.select(*kept))), F.lit(BLOCKS)).cast("int").alias("block"))
     blocks = written(rows.groupBy("source", "block").agg(F.sum("n_words").alias("words")), "mixture-blocks")
     sizes = blocks.groupBy("source").agg(F.sum("words").alias("total")).where("total > 0")
     shares = written(sizes.select("source", "total", (F.col("total") / F.sum("total").over(Window.partitionBy())).alias("share")), "mixture-shares")
@@ -72,6 +72,11 @@ def draw(documents: DataFrame, source_col: str = "source", text_col: str = "text
     return used.select("row.*", "n_words", "epoch", place.alias("position"))
 
 
+def _hashable(rows: DataFrame) -> list[Column]:
+    """All columns; those with maps or variants, which have no hash, as strings."""
+    return [F.col(c).cast("string") if "map<" in kind or "variant" in kind else F.col(c) for c, kind in rows.dtypes]
+
+
 def _order(source: Column, block: Column, epoch: Column) -> Column:
     """A number from 0 to 1 that puts a source's blocks in a new order each epoch."""
     return F.pmod(F.xxhash64(source, block, epoch), F.lit(1 << 30)) / float(1 << 30)

@@ -66,6 +66,14 @@ def test_mixture_keeps_all_and_respects_the_limit(spark):
     assert list(drawn.columns) == ["doc_id", "source", "text", "block", "n_words", "epoch", "position"]
 
 
+def test_copies_of_a_text_spread_over_the_mixture(spark):
+    rows = [(i, "big", f"a b {i}", {"k": i}) for i in range(3000)] + [(3000 + i, "small", "a b c" if i % 3 else f"a b {i}", {"k": i}) for i in range(2000)]
+    drawn = mixture.draw(spark.createDataFrame(rows, "doc_id long, source string, text string, extra map<string, int>")).toPandas()
+    copies = drawn[drawn.text == "a b c"]
+    assert copies[copies.epoch == 0].position.nunique() > 500
+    assert abs((drawn.source == "small").sum() / 3000 - 1) < 0.02
+
+
 def test_best_fit_fills_rows_and_loses_nothing():
     lengths = [RNG.randrange(1, 65) for _ in range(500)]
     rows = packing.best_fit(lengths, 64)
