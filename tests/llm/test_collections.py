@@ -8,8 +8,10 @@ import random
 import numpy as np
 import pytest
 
-from pricelens.llm import contamination, mixture, near_duplicates, packing, toxicity, warc_chunks
-from pricelens.llm.shared_folder import new_folder
+from pyspark.sql import functions as F
+
+from pricelens.llm import contamination, mixture, near_duplicates, packing, pipeline_stages, toxicity, warc_chunks
+from pricelens.llm.shared_folder import new_folder, written
 
 RNG = random.Random(8)
 
@@ -74,6 +76,26 @@ def test_copies_of_a_text_spread_over_the_mixture(spark):
     assert abs((drawn.source == "small").sum() / 3000 - 1) < 0.02
 
 
+def test_uses_of_a_document_are_packed_apart(spark):
+    rows = [(i, "small" if i % 3 == 0 else "big", f"a b {i}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps small partitions apart
+    try:
+        mixed = written(pipeline_stages.mix_sources(spark, docs, ""), "test-mixed")
+        packed = pipeline_stages.pack_tokens(spark, mixed, "")
+        uses = packed.select(F.spark_partition_id().alias("part"), F.explode("doc_ids").alias("doc_id")).toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    parts = uses.groupby("doc_id").part.agg(["size", "nunique"])
+    repeated = parts[parts["size"] == 2]
+    assert len(repeated) > 900 and (repeated["nunique"] == 2).mean() > 0.9
+    position = mixed.groupBy("doc_id").agg(F.min("position").alias("first")).toPandas().set_index("doc_id")
+    once = parts.index[parts["size"] == 1]
+    placed = uses[uses.doc_id.isin(once)].assign(position=lambda u: position["first"].loc[u.doc_id].to_numpy())
+    spans = placed.groupby("part").position.agg(["min", "max"]).sort_index()
+    assert (spans["max"].to_numpy()[:-1] <= spans["min"].to_numpy()[1:]).all()
+
+
 def test_best_fit_fills_rows_and_loses_nothing():
     lengths = [RNG.randrange(1, 65) for _ in range(500)]
     rows = packing.best_fit(lengths, 64)
