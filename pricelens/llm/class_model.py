@@ -1,18 +1,20 @@
 """Score texts with a Brown class model: P(class | class before) * P(word | class).
 
-Units, that is the most frequent words and groups of other words with the same ending, are
-dealt into classes by exchange clustering on the counts of neighbouring units in all training
-texts. Rare words follow their ending's class, so every word has one. Word counts of any
-vocabulary size stay distributed: slices of documents ask for the counts of their own words.
+Every word that occurs a few times in the training texts has a class of its own choice; rarer and
+unseen words take the class of their ending. Exchange clustering of the most frequent words and
+the endings gives the first classes. Then all words move in sweeps: slices of documents count the
+classes next to their words, buckets of the vocabulary add these counts up, choose each word's
+class and answer the slices. So the vocabulary stays distributed, whatever its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,26 +26,34 @@ FREQUENT = 768
 ENDINGS = 256
 CLASSES = 48
 SWEEPS = 8
+OWN_CLASS_FROM = 3
 SLICE_BYTES = 8 << 20
 UNSEEN = 0.5
 RESULT = ("doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double")
+ENCODED = "slice long, doc_ids array<long>, training array<boolean>, bounds binary, words binary, keys binary, counts binary"
 COUNTS = "slice long, bucket long, keys binary, counts binary"
+AROUND = "slice long, bucket long, keys binary, classes binary, cells binary, counts binary"
+REPLY = "slice long, bucket long, kind int, data binary"
+ALL = CLASSES + 1
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """Counts and classes; all arrays have a bounded size.
+    """What scoring needs to know.
 
-    Units 0..ENDINGS-1 are endings, the others the words ``frequent``; the last class is that of
-    text ends. ``into[a, b]`` is log10 P(class b | class a); ``mass[c]`` is the denominator of
-    word probabilities in class c.
+    ``replies`` tells each slice the counts and classes of its words, ``of_ending`` has the classes
+    of the endings, ``first`` the units and classes to use where no word has moved yet; the last class
+    is that of text ends. ``into[a, b]`` is log10 P(class b | class
+    a); ``mass[c]`` is the denominator of word probabilities in class c.
     """
 
+    n_slices: int
     tokens: int
     types: int
     texts: int
-    frequent: np.ndarray
-    of_unit: np.ndarray
+    replies: DataFrame
+    of_ending: np.ndarray
+    first: tuple[np.ndarray, np.ndarray] | None
     into: np.ndarray
     mass: np.ndarray
 
@@ -112,146 +122,254 @@ def exchange(counts: np.ndarray, n_classes: int = CLASSES, sweeps: int = SWEEPS)
     return of
 
 
-def _counted(table: pa.Table, n_buckets: int) -> pa.Table:
-    """The distinct words of a slice, with their counts in its training texts."""
-    keys, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    training = table["training"].to_numpy(zero_copy_only=False).astype(bool)
+def _encoded(table: pa.Table) -> pa.Table:
+    """A slice as one row: its distinct words, their counts in training texts, and its texts as numbers of these words."""
+    keys, bounds = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
     for block in word_blocks(table["text"], fold=True):
         keys.append(tokens_of(block))
-        counts.append(training[block.first_row + block.rows])
-    keys, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.bincount(inverse, np.concatenate(counts), len(keys)).astype(np.uint64)
-    found = list(bucket_ranges(keys, n_buckets))
-    return pa.table({"slice": pa.array([table["slice"][0].as_py()] * len(found), pa.int64()), "bucket": pa.array([b for b, _, _ in found], pa.int64()),
-                     "keys": pa.array([pack_sorted(keys[i:j]) for _, i, j in found], pa.binary()),
-                     "counts": pa.array([pack(counts[i:j]) for _, i, j in found], pa.binary())})
+        bounds.append(bounds[-1][-1] + block.bounds[1:])
+    keys, words = np.unique(np.concatenate(keys), return_inverse=True)
+    bounds = np.concatenate(bounds)
+    training = table["training"].to_numpy(zero_copy_only=False).astype(bool)
+    counts = np.bincount(words, np.repeat(training, np.diff(bounds)), len(keys)).astype(np.uint64)
+    row = [table["slice"][0].as_py(), table["doc_id"].to_pylist(), training.tolist(), pack(bounds), pack(words.astype(np.int32)), pack_sorted(keys), pack(counts)]
+    return pa.table([pa.array([v], t) for v, t in zip(row, [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), *[pa.binary()] * 4])], _names(ENCODED))
 
 
-def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
-    """Distinct keys of a bucket, their total counts, and where each sent key is among them."""
-    sent = [unpack_sorted(k) for k in table["keys"].to_pylist()]
-    keys, inverse = np.unique(np.concatenate(sent), return_inverse=True)
-    counts = np.concatenate([unpack(c) for c in table["counts"].to_pylist()])
-    return keys, np.bincount(inverse, counts, len(keys)).astype(np.uint64), inverse, [len(s) for s in sent]
+def _names(schema: str) -> list[str]:
+    return [field.split(" ")[0] for field in schema.split(", ")]
+
+
+def _counted(n_buckets: int) -> object:
+    """Each slice's words and counts, cut into buckets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, keys, counts in zip(*(batch.column(c) for c in ("slice", "keys", "counts"))):
+                keys, counts = unpack_sorted(keys.as_py()), unpack(counts.as_py())
+                rows = [(place.as_py(), b, pack_sorted(keys[i:j]), pack(counts[i:j])) for b, i, j in bucket_ranges(keys, n_buckets)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], _names(COUNTS))
+    return run
 
 
-def _answers(table: pa.Table) -> pa.Table:
-    """Each slice's keys again, now with the counts of the whole corpus."""
-    _, total, inverse, sizes = _summed(table)
-    parts = np.split(total[inverse], np.cumsum(sizes)[:-1])
-    return pa.table({"slice": table["slice"], "bucket": table["bucket"], "keys": table["keys"],
-                     "counts": pa.array([pack(p) for p in parts], pa.binary())})
+def _replies(table: pa.Table, kind: int, values: list[np.ndarray]) -> pa.Table:
+    return pa.table([table["slice"], table["bucket"], pa.array([kind] * len(table), pa.int32()), pa.array([pack(v) for v in values], pa.binary())], _names(REPLY))
 
 
-def _statistics(table: pa.Table) -> pa.Table:
-    """A bucket's word totals by ending, and its most frequent words."""
-    keys, counts, _, _ = _summed(table)
-    keys, counts = keys[counts > 0], counts[counts > 0]
-    ending = (keys & np.uint64(255)).astype(np.int64)
-    top = np.argsort(counts)[-FREQUENT:]
-    rows = [(-1, int(k), int(t), int(n)) for k, (t, n) in enumerate(zip(np.bincount(ending, minlength=ENDINGS), np.bincount(ending, counts, ENDINGS))) if t]
-    rows += [(0, k, 1, n) for k, n in zip(keys[top].view(np.int64).tolist(), counts[top].tolist())]
-    return pa.table([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 4)], ["kind", "key", "types", "tokens"])
+def _totals(table: pa.Table) -> pa.Table:
+    """Tells each slice how often its words occur in the whole corpus."""
+    sent = [unpack_sorted(k) for k in table["keys"].to_pylist()]
+    keys, inverse = np.unique(np.concatenate(sent), return_inverse=True)
+    total = np.bincount(inverse, np.concatenate([unpack(c) for c in table["counts"].to_pylist()]), len(keys)).astype(np.uint64)
+    return _replies(table, 0, np.split(total[inverse], np.cumsum([len(s) for s in sent])[:-1]))
+
+
+class _Slice:
+    """A slice's texts, with the corpus counts and the classes of its words."""
+
+    def __init__(self, encoded: pa.Table, replies: pa.Table, of_ending: np.ndarray | None = None, first: tuple[np.ndarray, np.ndarray] | None = None):
+        row = {c: encoded[c][0].as_py() for c in encoded.column_names}
+        self.place, self.doc_ids, self.training = row["slice"], row["doc_ids"], np.array(row["training"], bool)
+        self.bounds, self.words = unpack(row["bounds"], np.int64), unpack(row["words"], np.int32)
+        self.keys, self.local = unpack_sorted(row["keys"]), unpack(row["counts"])
+        found = sorted(zip(*(replies[c].to_pylist() for c in ("kind", "bucket", "data"))))
+        self.total = np.concatenate([np.empty(0, np.uint64), *[unpack(d) for kind, _, d in found if kind == 0]]).astype(np.int64)
+        self.own = self.total >= OWN_CLASS_FROM
+        if of_ending is None:
+            return
+        self.classes = of_ending[(self.keys & np.uint64(255)).astype(np.int64)]
+        if first:
+            frequent, of_unit = first
+            self.classes[self.own] = of_unit[_units(self.keys[self.own], frequent)]
+        else:
+            self.classes[self.own] = np.concatenate([np.empty(0, np.uint8), *[unpack(d, np.uint8) for kind, _, d in found if kind == 1]])
+
+    def sequence(self, of_word: np.ndarray, end: int) -> np.ndarray:
+        """Values of the training texts' words, with ``end`` before, between and after the texts."""
+        sizes = np.diff(self.bounds)
+        words = self.words[np.repeat(self.training, sizes)]
+        return np.insert(of_word[words].astype(np.int64), np.r_[0, np.cumsum(sizes[self.training])], end)
+
+    def around(self, label: np.ndarray) -> np.ndarray:
+        """A cell for each neighbour of each word with a label >= 0: label * 2 * ALL + class, plus ALL if it stands before."""
+        classes, labels = self.sequence(self.classes, CLASSES), self.sequence(label, -1)
+        after = (labels[:-1] * 2 * ALL + classes[1:])[labels[:-1] >= 0]
+        return np.r_[after, (labels[1:] * 2 * ALL + ALL + classes[:-1])[labels[1:] >= 0]]
+
+
+def _statistics(part: _Slice) -> pa.Table:
+    """Neighbours of the rare words by ending; then, for each class, the classes after it and its number of words."""
+    ending = np.where(part.own, -1, (part.keys & np.uint64(255)).astype(np.int64))
+    rows = np.zeros((ENDINGS + ALL, 2 * ALL))
+    rows[:ENDINGS] = np.bincount(part.around(ending), minlength=ENDINGS * 2 * ALL).reshape(ENDINGS, -1)
+    classes = part.sequence(part.classes, CLASSES)
+    rows[ENDINGS:, :ALL] = np.bincount(classes[:-1] * ALL + classes[1:], minlength=ALL * ALL).reshape(ALL, ALL)
+    # A word's shares in all slices add up to one word.
+    rows[ENDINGS:, ALL] = np.bincount(part.classes, part.local / np.maximum(part.total, 1), ALL)
+    some = np.flatnonzero(rows.any(1))
+    return pa.table([pa.array(some), pa.array([pack(rows[u]) for u in some], pa.binary())], ["unit", "counts"])
+
+
+def _surroundings(part: _Slice, n_buckets: int) -> pa.Table:
+    """The classes next to each word that chooses its own class, cut into buckets."""
+    keys, classes = part.keys[part.own], part.classes[part.own].astype(np.uint8)
+    cells, counts = np.unique(part.around(np.where(part.own, np.cumsum(part.own) - 1, -1)), return_counts=True)
+    rows = []
+    for bucket, i, j in bucket_ranges(keys, n_buckets):
+        a, b = np.searchsorted(cells, [i * 2 * ALL, j * 2 * ALL])
+        rows.append((part.place, bucket, pack_sorted(keys[i:j]), pack(classes[i:j]),
+                     pack_sorted((cells[a:b] - i * 2 * ALL).astype(np.uint64)), pack(counts[a:b].astype(np.int32))))
+    types = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)], _names(AROUND))
+
+
+def _xlogx(v: np.ndarray) -> np.ndarray:
+    return v * np.log(np.maximum(v, 1e-300))
+
+
+def choose(cells: np.ndarray, counts: np.ndarray, own: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The class of each word that raises the likelihood most while all other words stay.
+
+    ``cells`` are ascending: word * 2 * ALL + a class after it, or ALL more for one before it.
+    ``own`` has the present classes, ``pairs`` the counts of neighbouring classes.
+    """
+    of, sides = own.copy(), np.vstack([pairs.T, pairs])  # by cell, then by class of the word
+    words = cells // (2 * ALL)
+    first = np.flatnonzero(np.diff(words, prepend=-1))
+    for k in range(0, len(first), 1024):
+        i, j = first[k], first[k + 1024] if k + 1024 < len(first) else len(cells)
+        starts, word, n = first[k:k + 1024] - i, words[i:j], counts[i:j, None].astype(float)
+        some = word[starts]
+        others = sides[cells[i:j] % (2 * ALL)]
+        others[np.arange(j - i), own[word]] -= n[:, 0]
+        np.maximum(others, 0, out=others)
+        gain = np.add.reduceat(_xlogx(others + n) - _xlogx(others), starts)
+        size = np.add.reduceat(n, starts) / 2
+        for total in (pairs.sum(0), pairs.sum(1)):
+            rest = np.repeat(total[None], len(some), 0)
+            rest[np.arange(len(some)), own[some]] -= size[:, 0]
+            np.maximum(rest, 0, out=rest)
+            gain -= _xlogx(rest + size) - _xlogx(rest)
+        of[some] = np.argmax(gain[:, :CLASSES], 1)
+    return of
 
 
-def _neighbours(frequent: np.ndarray) -> object:
-    """A task's counts of neighbouring units; one row per first unit."""
+def _moved(table: pa.Table, pairs: np.ndarray) -> pa.Table:
+    """Tells each slice the new classes of its words."""
+    sent = [unpack_sorted(k) for k in table["keys"].to_pylist()]
+    keys, at, inverse = np.unique(np.concatenate(sent), return_index=True, return_inverse=True)
+    own = np.concatenate([unpack(c, np.uint8) for c in table["classes"].to_pylist()])[at].astype(np.int64)
+    begins = np.cumsum([0, *map(len, sent)])
+    cells = []
+    for begin, part in zip(begins, table["cells"].to_pylist()):
+        part = unpack_sorted(part).astype(np.int64)
+        cells.append(inverse[begin + part // (2 * ALL)] * 2 * ALL + part % (2 * ALL))
+    cells, place = np.unique(np.concatenate(cells), return_inverse=True)
+    counts = np.bincount(place, np.concatenate([unpack(c, np.int32) for c in table["counts"].to_pylist()]), len(cells))
+    of = choose(cells, counts, own, pairs).astype(np.uint8)
+    return _replies(table, 1, np.split(of[inverse], begins[1:-1]))
+
+
+def _neighbours(part: _Slice, frequent: np.ndarray) -> pa.Table:
+    """A slice's counts of neighbouring units; one row per first unit."""
     n = ENDINGS + len(frequent) + 1
+    units = part.sequence(_units(part.keys, frequent), n - 1)
+    rows = np.bincount(units[:-1] * n + units[1:], minlength=n * n).reshape(n, n).astype(float)
+    some = np.flatnonzero(rows.any(1))
+    return pa.table([pa.array(some), pa.array([pack(rows[u]) for u in some], pa.binary())], ["unit", "counts"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n * n, np.int64)
-        for batch in batches:
-            for block in word_blocks(batch.column(0), fold=True):
-                # Each text: end, its words, end; ends between texts are shared.
-                units = np.insert(_units(tokens_of(block), frequent), block.bounds, n - 1)
-                counts += np.bincount(units[:-1] * n + units[1:], minlength=n * n)
-        rows = counts.reshape(n, n)
-        some = np.flatnonzero(rows.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([pack(rows[u]) for u in some], pa.binary())], ["unit", "counts"])
-    return run
+
+def _most_frequent(part: _Slice) -> pa.Table:
+    top = np.argsort(part.total)[-FREQUENT:]
+    return pa.table([pa.array(part.keys[top].view(np.int64)), pa.array(part.total[top])], ["key", "tokens"])
 
 
 def _added(table: pa.Table) -> pa.Table:
-    """Sum of a unit's packed counts over all tasks."""
-    total = sum(unpack(c.as_py(), np.int64) for c in table["counts"])
+    """Sum of a unit's packed counts over all slices."""
+    total = sum(unpack(c.as_py(), np.float64) for c in table["counts"])
     return pa.table({"unit": table["unit"][:1], "counts": pa.array([pack(total)], pa.binary())})
 
 
+def _matrix(parts: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """Sum of all slices' rows of counts."""
+    out = np.zeros(shape)
+    for row in parts.groupBy("unit").applyInArrow(_added, "unit long, counts binary").collect():
+        out[row["unit"]] = unpack(bytes(row["counts"]), np.float64)
+    return out
+
+
 def sliced(documents: DataFrame, training: Column, id_col: str, text_col: str, slice_bytes: int) -> tuple[DataFrame, int]:
-    """Columns slice, doc_id, training and text; slices hold about ``slice_bytes`` of text."""
+    """One row per slice of about ``slice_bytes`` of text, kept where later steps need it, and the number of slices."""
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"),
                             F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     n = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // slice_bytes
     place = F.pmod(F.xxhash64("doc_id", F.octet_length("text"), F.substring("text", 1, 200)), F.lit(n))
-    return rows.select(place.alias("slice"), "doc_id", "training", "text"), n
+    texts = rows.select(place.alias("slice"), "doc_id", "training", "text")
+    encoded = texts.groupBy("slice").applyInArrow(_encoded, ENCODED)
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return encoded.repartition(tasks, "slice").persist(StorageLevel.DISK_ONLY), n
 
 
 def fit(rows: DataFrame, n_slices: int) -> ClassModel:
-    """Learn from all rows of :func:`sliced` that are marked as training."""
-    training = rows.where("training")
-    sent = training.groupBy("slice").applyInArrow(lambda t: _counted(t, n_slices), COUNTS)
-    found = written(sent.groupBy("bucket").applyInArrow(_statistics, "kind long, key long, types long, tokens long"), "word-statistics")
-    texts = training.count()
-    ends = found.where("kind = -1").groupBy("key").agg(F.sum("types").alias("types"), F.sum("tokens").alias("tokens")).collect()
-    types, tokens = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    for row in ends:
-        types[row["key"]], tokens[row["key"]] = row["types"], row["tokens"]
-    top = found.where("kind = 0").orderBy(F.desc("tokens"), "key").limit(FREQUENT).collect()
-    frequent = np.array([r["key"] for r in top], np.int64).view(np.uint64)
-    order = np.argsort(frequent)
-    frequent, counts = frequent[order], np.array([r["tokens"] for r in top], float)[order]
+    """Learn from all texts of :func:`sliced` that are marked as training."""
+    totals = written(rows.select("slice", "keys", "counts").mapInArrow(_counted(n_slices), COUNTS).groupBy("bucket").applyInArrow(_totals, REPLY), "word-totals")
 
+    def each(replies: DataFrame, run: Callable[[_Slice], pa.Table], schema: str, *known: object) -> DataFrame:
+        return rows.groupBy("slice").cogroup(replies.groupBy("slice")).applyInArrow(lambda e, r: run(_Slice(e, r, *known)), schema)
+
+    top = each(totals, _most_frequent, "key long, tokens long").where("tokens > 0").distinct().orderBy(F.desc("tokens"), "key").limit(FREQUENT).collect()
+    frequent = np.sort(np.array([r["key"] for r in top], np.int64).view(np.uint64))
     n = ENDINGS + len(frequent) + 1
-    pairs = np.zeros((n, n))
-    per_task = training.select("text").mapInArrow(_neighbours(frequent), "unit long, counts binary")
-    for row in per_task.groupBy("unit").applyInArrow(_added, "unit long, counts binary").toLocalIterator():
-        pairs[row["unit"]] = unpack(bytes(row["counts"]), np.int64)
-    of_unit = exchange(pairs)
-
-    # Word probabilities: each class also keeps mass for one unseen word per ending.
-    own = (frequent & np.uint64(255)).astype(np.int64)
-    unit_types = np.r_[types - np.bincount(own, minlength=ENDINGS) + 1, np.ones(len(frequent)), 1]
-    unit_tokens = np.r_[tokens - np.bincount(own, counts, ENDINGS), counts, texts]
-    mass = np.bincount(of_unit, unit_tokens + UNSEEN * unit_types, CLASSES + 1)
-    member = np.eye(CLASSES + 1)[of_unit]
-    steps = member.T @ pairs @ member
-    prior = (steps.sum(0) + 1) / (steps.sum() + CLASSES + 1)
-    into = np.log10((steps + 5 * prior) / (steps.sum(1, keepdims=True) + 5))
-    return ClassModel(int(tokens.sum()) + texts, int(types.sum()) + (texts > 0), texts, frequent, of_unit, into, mass)
+    of_unit = exchange(_matrix(each(totals, lambda part: _neighbours(part, frequent), "unit long, counts binary"), (n, n)))
+
+    replies, of_ending, first, best = totals, of_unit[:ENDINGS], (frequent, of_unit), None
+    for sweep in range(SWEEPS + 1):
+        known = of_ending, first
+        found = _matrix(each(replies, _statistics, "unit long, counts binary", *known), (ENDINGS + ALL, 2 * ALL))
+        pairs = found[ENDINGS:, :ALL]
+        likelihood = _xlogx(pairs).sum() - _xlogx(pairs.sum(0)).sum() - _xlogx(pairs.sum(1)).sum()
+        if best and likelihood <= best[0]:
+            break
+        best = likelihood, replies, known, found
+        if sweep == SWEEPS:
+            break
+        sent = each(replies, lambda part: _surroundings(part, n_slices), AROUND, *known)
+        replies = totals.unionByName(written(sent.groupBy("bucket").applyInArrow(lambda t: _moved(t, pairs), REPLY), "word-classes"))
+        cells = np.flatnonzero(found[:ENDINGS])
+        of_ending, first = choose(cells, found[:ENDINGS].ravel()[cells], of_ending, pairs), None
+
+    _, replies, (of_ending, first), found = best
+    pairs, types = found[ENDINGS:, :ALL], found[ENDINGS:, ALL]
+    texts = int(pairs[:, CLASSES].sum())
+    # Each class also keeps mass for one unseen word per ending.
+    mass = pairs.sum(0) + UNSEEN * (types + np.bincount(of_ending, minlength=ALL) + (np.arange(ALL) == CLASSES))
+    prior = (pairs.sum(0) + 1) / (pairs.sum() + ALL)
+    into = np.log10((pairs + 5 * prior) / (pairs.sum(1, keepdims=True) + 5))
+    return ClassModel(n_slices, int(pairs.sum()), round(types.sum()) + (texts > 0), texts, replies, of_ending, first, into, mass)
 
 
 def score(rows: DataFrame, n_slices: int, model: ClassModel) -> DataFrame:
-    """One row per row of :func:`sliced`.
+    """One row per text of :func:`sliced`; the slices must be those the model was learnt from.
 
     A text's tokens are its words and one end. n_known counts tokens that occur in training texts;
     base_score is the log10 probability under an add-one unigram model, score that under the class
     model.
     """
-    counts = rows.groupBy("slice").applyInArrow(lambda t: _counted(t, n_slices), COUNTS)
-    answers = counts.groupBy("bucket").applyInArrow(_answers, COUNTS)
-
-    def finish(texts: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known["bucket"].to_numpy())
-        pieces, totals = known["keys"].to_pylist(), known["counts"].to_pylist()
-        keys = np.concatenate([np.empty(0, np.uint64), *[unpack_sorted(pieces[i]) for i in order]])
-        total = np.concatenate([np.empty(0, np.uint64), *[unpack(totals[i]) for i in order]]).astype(np.int64)
-        parts = [_scored(block, keys, total, model) for block in word_blocks(texts["text"], fold=True)]
-        columns = [np.concatenate(c) for c in zip(*parts)]
-        return pa.table([texts["doc_id"], texts["training"], *map(pa.array, columns)], [f.split(" ")[0] for f in RESULT.split(", ")])
-
-    return rows.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(finish, RESULT)
-
-
-def _scored(block: Words, keys: np.ndarray, total: np.ndarray, model: ClassModel) -> tuple[np.ndarray, ...]:
-    words = tokens_of(block)
-    count = total[np.searchsorted(keys, words)] if len(words) else np.empty(0, np.int64)
-    end = block.bounds[1:] + np.arange(len(block.bounds) - 1)  # where each row's end token comes to stand
-    count = np.insert(count, block.bounds[1:], model.texts)
-    unit = np.insert(_units(words, model.frequent), block.bounds[1:], len(model.of_unit) - 1)
-    classes = model.of_unit[unit]
+    if n_slices != model.n_slices:
+        raise ValueError("the model was learnt from other slices")
+    numbers = {f: getattr(model, f) for f in ("tokens", "types", "texts", "into", "mass")}
+    known = model.of_ending, model.first
+    return rows.groupBy("slice").cogroup(model.replies.groupBy("slice")).applyInArrow(lambda e, r: _scored(_Slice(e, r, *known), **numbers), RESULT)
+
+
+def _scored(part: _Slice, tokens: int, types: int, texts: int, into: np.ndarray, mass: np.ndarray) -> pa.Table:
+    ends = part.bounds[1:]
+    count = np.insert(part.total[part.words], ends, texts)
+    classes = np.insert(part.classes[part.words], ends, CLASSES)
     before = np.r_[CLASSES, classes[:-1]]
-    base = np.log10((count + 1) / (model.tokens + model.types + 1))
-    own = np.log10((count + UNSEEN) / model.mass[classes]) + model.into[before, classes]
-    starts = np.r_[0, end[:-1] + 1]
+    base = np.log10((count + 1) / (tokens + types + 1))
+    own = np.log10((count + UNSEEN) / mass[classes]) + into[before, classes]
+    starts = part.bounds[:-1] + np.arange(len(ends))
     add = lambda v: np.add.reduceat(v, starts)
-    return block.counts + 1, add((count > 0).astype(np.int64)), add(base), add(own)
+    return pa.table([pa.array(part.doc_ids, pa.int64()), pa.array(part.training), pa.array(np.diff(part.bounds) + 1),
+                     pa.array(add((count > 0).astype(np.int64))), pa.array(add(base)), pa.array(add(own))], _names(RESULT))

@@ -89,3 +89,14 @@ def test_class_model_beats_unigrams_on_held_out_texts(spark):
     held = [r for r in scored if not r.training and r.n_tokens > 1]
     assert len(scored) == len(rows) and held
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
+
+
+def test_classes_are_learnt_for_a_large_vocabulary(spark):
+    # Two made-up languages of 1,500 words each, all with the same ending: only neighbours tell them apart.
+    import random
+    rng = random.Random(6)
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{rng.randrange(1500)}zz" for _ in range(150))) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    split, n = class_model.sliced(table, table["doc_id"] % 7 != 2, "doc_id", "text", 100_000)
+    held = [r for r in class_model.score(split, n, class_model.fit(split, n)).collect() if not r.training]
+    assert sum(r.score - r.base_score for r in held) > 0.2 * sum(r.n_tokens for r in held)
