@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import class_model, contamination, line_cleaning, mixture, near_duplicates, packing, repeated_windows, secret_ledger, toxicity, warc_chunks
+from pricelens.llm import class_model, contamination, length_buckets, line_cleaning, mixture, near_duplicates, packing, repeated_windows, secret_ledger, toxicity, warc_chunks
 from pricelens.llm.shared_folder import new_folder
 from pricelens.sources.tables import table_path
 
@@ -88,3 +88,13 @@ def class_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its number of shingles and the smallest id among its near duplicates."""
     return near_duplicates.groups(_table(spark, root, "documents"))
+
+
+def sequences_by_length(spark: SparkSession, root: str) -> DataFrame:
+    """All documents cut into sequences of power-of-two lengths, with a checksum of their token ids.
+
+    A sequence holds one piece, which therefore begins at offset 0.
+    """
+    cut = length_buckets.sequences(_table(spark, root, "documents"))
+    return cut.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                      "sequence_id", F.lit(0).cast("long").alias("offset"))
