@@ -2,22 +2,26 @@
 
 Only the first arrival of a (title, date, source) counts. Rows are taken in arrival order; a
 row dated before the last accepted one is ignored; an accepted row with a discount after a row
-without one is an edge. The stream de-duplicates through the keyed price table and keeps one row
-per title, the last accepted one, so a batch costs what its own rows cost.
+without one is an edge. The stream follows the keyed price table and keeps the last accepted row
+of each title in Spark's keyed state, so a batch costs what its own rows cost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor
 
-from pricelens import schemas
 from pricelens.operators.keyed import first_arrivals
-from pricelens.sources import sinks
-from pricelens.sources.tables import table_path
-from pricelens.streaming.prices import KeyedPrices, ResultTable, stream_prices
-from pricelens.streaming.runner import file_stream, work_dir
+from pricelens.streaming.prices import KEYED_LAYOUT, keyed_prices
+from pricelens.streaming.runner import append_stream, file_stream, stored, work_dir
+from pricelens.udfs import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 EDGE_SCHEMA = T.StructType([
     T.StructField("app_id", T.LongType()), T.StructField("date", T.DateType()),
@@ -27,56 +31,58 @@ EDGE_SCHEMA = T.StructType([
 ])
 
 
-def _accepted(events: DataFrame, last: DataFrame | None = None) -> DataFrame:
-    """Keyed rows not dated before an earlier arrival, each with the accepted row before it.
-
-    ``last`` holds rows accepted earlier, one per title; they come first and are marked carried.
-    """
-    rows = events.withColumn("carried", F.lit(False))
-    if last is not None:
-        rows = rows.unionByName(last.withColumn("carried", F.lit(True)))
-    order = Window.partitionBy("app_id").orderBy(F.col("carried").desc(), "landed_at", "seq")
+def new_deal_edges(price_events: DataFrame) -> DataFrame:
+    """All edges, computed in one batch pass."""
+    order = Window.partitionBy("app_id").orderBy("landed_at", "seq")
     # The last accepted date before a row is the latest date among all rows before it.
     latest = F.max("date").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    accepted = rows.withColumn("_latest", latest).where(F.col("_latest").isNull() | (F.col("date") >= F.col("_latest")))
-    return accepted.drop("_latest").withColumns({
+    accepted = first_arrivals(price_events).withColumn("_latest", latest).where("_latest is null or date >= _latest")
+    return accepted.withColumns({
         "previous_date": F.lag("date").over(order), "previous_discount_pct": F.lag("discount_pct").over(order),
-        "has_previous": F.lag(F.lit(True)).over(order).isNotNull(), "place": F.row_number().over(order)})
+    }).where("previous_date is not null and discount_pct > 0 and coalesce(previous_discount_pct, 0) = 0").select(*EDGE_SCHEMA.fieldNames())
 
 
-def _edges(accepted: DataFrame) -> DataFrame:
-    return accepted.where(
-        F.col("has_previous") & (F.col("discount_pct") > 0) & (F.coalesce("previous_discount_pct", F.lit(0)) == 0)
-        & ~F.col("carried")).select(*EDGE_SCHEMA.fieldNames())
+class EdgeFinder(StatefulProcessor):
+    """Remembers each title's last accepted row and returns the edges among new rows."""
 
+    def init(self, handle) -> None:
+        self.last = handle.getValueState("last", "day int, discount_pct int")
 
-def new_deal_edges(price_events: DataFrame) -> DataFrame:
-    """All edges, computed in one batch pass."""
-    return _edges(_accepted(first_arrivals(price_events).select(*schemas.PRICE_EVENTS.fieldNames())))
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(rows)).sort_values(["landed_at", "seq"], ignore_index=True)
+        if self.last.exists():
+            day, discount = self.last.get()
+            new = pd.concat([pd.DataFrame({"day": [day], "discount_pct": [discount]}), new], ignore_index=True)
+        accepted = new[~(new["day"] < new["day"].cummax().shift())]
+        before = accepted[["day", "discount_pct"]].shift()
+        edge = before["day"].notna() & (accepted["discount_pct"] > 0) & (before["discount_pct"].fillna(0) == 0)
+        newest = accepted.iloc[-1]
+        self.last.update((int(newest["day"]), None if pd.isna(newest["discount_pct"]) else int(newest["discount_pct"])))
+        yield accepted[edge].assign(app_id=key[0], previous_day=before["day"][edge], previous_discount_pct=before["discount_pct"][edge])[
+            ["app_id", "day", "source", "price", "discount_pct", "previous_day", "previous_discount_pct"]]
+
+    def close(self) -> None:
+        pass
 
 
 def stream_new_deal_edges(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
                           work: str | None = None) -> DataFrame:
     """All new-deal edges found while price rows stream in.
 
-    ``work`` is the folder that holds the stream's checkpoint and tables; a stream started
+    ``work`` is the folder that holds the streams' checkpoints and tables; a stream started
     again with the same folder goes on where it stopped.
     """
     work = work or work_dir(spark, "new-deal-edges")
-    edges = f"{work}/edges"
-    last = ResultTable(spark, f"{work}/last_accepted", schemas.PRICE_EVENTS, ["app_id"])
-
-    def update(passed: DataFrame, keyed: KeyedPrices, batch_id: int) -> None:
-        known = last.read().join(passed.select("app_id").distinct(), "app_id", "left_semi")
-        accepted = _accepted(passed, known)
-        sinks.append_rows(_edges(accepted), edges, part=sinks.batch_name(batch_id))
-        newest = accepted.groupBy("app_id").agg(
-            F.max_by(F.struct(*schemas.PRICE_EVENTS.fieldNames()), "place").alias("row")).select("row.*")
-        last.upsert(newest, batch_id)
-
-    source = file_stream(spark, table_path(root, "price_events"), schemas.PRICE_EVENTS, max_files_per_trigger)
-    stream_prices(source, work, last, update)
-    return sinks.read_current(spark, edges, EDGE_SCHEMA)
+    keyed, edges = keyed_prices(spark, root, work, max_files_per_trigger), f"{work}/edges"
+    rows = file_stream(spark, keyed, KEYED_LAYOUT).select(
+        "app_id", F.unix_date("date").alias("day"), "source", "price", "discount_pct", "landed_at", "seq")
+    found = rows.groupBy("app_id").transformWithStateInPandas(
+        EdgeFinder(), "app_id long, day int, source string, price double, discount_pct int, previous_day int, previous_discount_pct int",
+        "Append", "None")
+    append_stream(found.select("app_id", F.date_from_unix_date("day").alias("date"), "source", "price", "discount_pct",
+                               F.date_from_unix_date("previous_day").alias("previous_date"), "previous_discount_pct"),
+                  edges, f"{work}/checkpoint")
+    return stored(spark, edges, EDGE_SCHEMA)
 
 
 # Reference SQL (DuckDB): edges from first arrivals in arrival order.
