@@ -60,7 +60,7 @@ def test_details_payload_cases(spark):
     f = got[2]
     assert f.price is None and f.is_free is False and f.is_released is False and f.genre is None
     reasons = {r.app_id: r.reject_reason for r in rejects.collect()}
-    assert reasons == {3: "not_success", 4: "no_data", 5: "not_json_object", 6: "no_entry_for_app", 8: "no_data"}
+    assert reasons == {3: "not_successful", 4: "no_data", 5: "not_json", 6: "no_entry", 8: "no_data"}
 
 
 def test_release_date_formats(spark):
