@@ -15,12 +15,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.packed_keys import bucket_ranges, pack, pack_sorted, unpack, unpack_sorted
 from pricelens.llm.shared_folder import written
-from pricelens.llm.words import Words, word_blocks
+from pricelens.llm.words import Words, as_text, raw, word_blocks
 
 FREQUENT = 768
 ENDINGS = 256
@@ -136,6 +137,31 @@ def _encoded(table: pa.Table) -> pa.Table:
     return pa.table([pa.array([v], t) for v, t in zip(row, [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), *[pa.binary()] * 4])], _names(ENCODED))
 
 
+def _encode_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A task's texts, encoded in slices of about ``slice_bytes`` (a longer text is its own slice)."""
+    number, held, size = TaskContext.get().partitionId() << 32, [], 0
+
+    def encode() -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        return _encoded(table.append_column("slice", pa.repeat(pa.scalar(number), len(table)))).to_batches()
+
+    for batch in batches:
+        _, at = raw(as_text(batch.column("text")))
+        first = 0
+        while first < len(batch):
+            if size >= slice_bytes:
+                yield from encode()
+                number, held, size = number + 1, [], 0
+            end = max(first + 1, int(np.searchsorted(at, at[first] + slice_bytes - size, "right")) - 1)
+            held.append(batch.slice(first, end - first))
+            size += int(at[end] - at[first]) + 1
+            first = end
+            if first < len(batch):
+                size = max(size, slice_bytes)
+    if held:
+        yield from encode()
+
+
 def _names(schema: str) -> list[str]:
     return [field.split(" ")[0] for field in schema.split(", ")]
 
@@ -303,9 +329,7 @@ def sliced(documents: DataFrame, training: Column, id_col: str, text_col: str, s
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"),
                             F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     n = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // slice_bytes
-    place = F.pmod(F.xxhash64("doc_id", F.octet_length("text"), F.substring("text", 1, 200)), F.lit(n))
-    texts = rows.select(place.alias("slice"), "doc_id", "training", "text")
-    encoded = texts.groupBy("slice").applyInArrow(_encoded, ENCODED)
+    encoded = rows.mapInArrow(lambda batches: _encode_slices(batches, slice_bytes), ENCODED)
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return encoded.repartition(tasks, "slice").persist(StorageLevel.DISK_ONLY), n
 

@@ -109,8 +109,10 @@ def _judged(block: Words, ids: pa.Array, texts: pa.Array, rules: LineRules) -> p
     np.cumsum(is_symbol, out=marks[1:])
     navigation = (marks[stops] - marks[begins]) > 1 + rules.navigation_marks * n_words
     boilerplate = np.zeros(len(begins), bool)
-    found = [m.start() for m in re.finditer(b"|".join(map(re.escape, BOILERPLATE)), data.tobytes().lower())]
-    boilerplate[np.searchsorted(begins, found, "right") - 1] = True
+    phrases = re.finditer(b"(?=(" + b"|".join(map(re.escape, BOILERPLATE)) + b"))", data.tobytes().lower())
+    found = np.array([m.span(1) for m in phrases], np.int64).reshape(-1, 2)
+    line = np.searchsorted(begins, found[:, 0], "right") - 1
+    boilerplate[line[found[:, 1] <= stops[line]]] = True  # the block joins texts, so a match may run into the next one
     failed = has_word & (navigation | boilerplate | (~finished & (n_words >= rules.unfinished_words)))
 
     rows = len(offsets) - 1

@@ -28,7 +28,8 @@ from pricelens.llm.shared_folder import written
 from pricelens.llm.words import Words, mix, word_blocks
 
 SHINGLE_WORDS = 5
-FLUSH_SIGNATURES = 3_000_000
+FLUSH_SIGNATURES = 1_000_000
+REMEMBERED_SETS = 200_000
 BUCKET_SIGNATURES = 3_000_000
 COMPARED_BLOCK = 1024
 
@@ -142,7 +143,7 @@ def _sender(n_buckets: int) -> object:
                     keys.append(key)
                     refs.append(ids[block.first_row + of].astype(np.int64) * 2 + which)
                     held += len(key)
-                if len(seen) > 1_000_000:
+                if len(seen) > REMEMBERED_SETS:
                     seen.clear()
                 if held >= FLUSH_SIGNATURES:
                     yield flush(keys, refs)

@@ -8,6 +8,7 @@ once: one record is the response, the others are revisits that refer to it.
 
 from __future__ import annotations
 
+import base64
 import datetime
 import gzip
 import hashlib
@@ -64,23 +65,29 @@ def write(pages: DataFrame, folder: str, date: datetime.datetime | None = None,
         name, records, out = f"{uuid.uuid4().hex}.warc.gz", 0, None
         for batch in batches:
             for row in batch.to_pylist():
-                if out is None:
-                    store.create_dir(root, recursive=True)
-                    raw = store.open_output_stream(f"{root}/{name}")
+                if row["chunk_no"] == 0:  # every record is a gzip member, so that readers can begin at any
+                    if out is None:
+                        store.create_dir(root, recursive=True)
+                        raw = store.open_output_stream(f"{root}/{name}", compression=None)
+                    else:
+                        _end(out)
                     out = gzip.GzipFile(fileobj=raw, mode="wb", compresslevel=1)
-                if row["chunk_no"] == 0:
-                    out.write(b"\r\n\r\n" * (records > 0) + _header(row, when))
+                    out.write(_header(row, when))
                     records += 1
                 out.write(row["data"])
         if out is not None:
-            out.write(b"\r\n\r\n")
-            out.close()
+            _end(out)
             raw.close()
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [records]})
 
     return written(chunk_table(pages, **columns).mapInArrow(save, "path string, records long"), "archive-list")
 
 
+def _end(record: gzip.GzipFile) -> None:
+    record.write(b"\r\n\r\n")
+    record.close()
+
+
 def _header(row: dict, date: str) -> bytes:
     """Record header and the HTTP header that precedes the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['bytes']}\r\n\r\n"
@@ -105,20 +112,21 @@ def _name(page_id: int | None) -> str:
 
 
 def read(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunk rows of the archives in column ``path``.
+    """The chunk rows of the pages in the archives in column ``path``.
 
     payload_digest is the digest up to and including the row's chunk. A revisit has one row
     without data, with size and digest of the payload it refers to. A payload that does not match
-    its record's digest raises an error.
+    its record's digest raises an error. Archives of other writers can be read too: pages whose
+    record id this module did not give have a null page_id, and records of other kinds are skipped.
     """
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 store, name = pa.fs.FileSystem.from_uri(path)
-                with store.open_input_stream(name, buffer_size=1 << 20) as raw, gzip.GzipFile(fileobj=raw) as data:
+                with store.open_input_stream(name, compression=None, buffer_size=1 << 20) as raw, gzip.GzipFile(fileobj=raw) as data:
                     yield from _batches(_records(data, chunk_bytes))
 
-    return archives.select("path").repartition("path").mapInArrow(load, CHUNKS)
+    return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(load, CHUNKS)
 
 
 def _batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
@@ -136,42 +144,61 @@ def _batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*held), kinds)], names)
 
 
-def _fields(data: BinaryIO) -> dict[str, str]:
-    """Header lines up to an empty one."""
-    out = {}
-    while line := data.readline().strip():
-        name, _, value = line.decode().partition(": ")
-        out[name.lower()] = value
-    return out
+def _fields(data: BinaryIO) -> tuple[dict[str, str], int]:
+    """Header lines up to an empty one, and their number of bytes."""
+    out, size = {}, 0
+    while True:
+        line = data.readline()
+        size += len(line)
+        if not line.strip():
+            return out, size
+        name, _, value = line.decode("utf-8", "replace").partition(":")
+        out[name.strip().lower()] = value.strip()
+
+
+def _parts(data: BinaryIO, size: int, chunk_bytes: int) -> Iterator[bytes]:
+    """The next ``size`` bytes in chunks; one empty chunk when there are none."""
+    while True:
+        part = data.read(min(chunk_bytes, size))
+        if size and not part:
+            raise ValueError("the archive ends within a record")
+        size -= len(part)
+        yield part
+        if not size:
+            return
 
 
 def _records(data: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
     while line := data.readline():
         if not line.strip():
             continue
-        head = _fields(data)
-        data.readline()
-        size = int(_fields(data)["content-length"])
+        head, _ = _fields(data)
+        block, kind = int(head["content-length"]), head.get("warc-type")
+        if kind not in ("response", "revisit") or not head.get("content-type", "").startswith("application/http"):
+            for _ in _parts(data, block, chunk_bytes):
+                pass
+            continue
+        status = len(data.readline())
+        http, header = _fields(data)
+        size = block - status - header
         page_id, refers_to = (_number(head.get(k)) for k in ("warc-record-id", "warc-refers-to"))
-        expected, kind = head["warc-payload-digest"].removeprefix("sha1:"), head["warc-type"]
+        algorithm, _, expected = head.get("warc-payload-digest", "").partition(":")
         if kind == "revisit":
-            yield page_id, kind, refers_to, 0, b"", True, size, expected
+            for _ in _parts(data, size, chunk_bytes):
+                pass
+            yield page_id, kind, refers_to, 0, b"", True, int(http.get("content-length", 0)), expected
             continue
-        digest, left, chunk_no = hashlib.sha1(), size, 0
-        while True:
-            part = data.read(min(chunk_bytes, left))
-            if left and not part:
-                raise ValueError(f"page {page_id}: the archive ends within the record")
+        digest, left = hashlib.sha1(), size
+        for chunk_no, part in enumerate(_parts(data, size, chunk_bytes)):
             digest.update(part)
             left -= len(part)
             yield page_id, kind, None, chunk_no, part, not left, size, digest.hexdigest()
-            chunk_no += 1
-            if not left:
-                break
-        if digest.hexdigest() != expected:
+        # Others may write the digest in base 32 or use another algorithm.
+        if algorithm == "sha1" and expected not in (digest.hexdigest(), base64.b32encode(digest.digest()).decode()):
             raise ValueError(f"page {page_id}: the payload does not match its digest")
 
 
 def _number(name: str | None) -> int | None:
-    digits = (name or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(digits) if digits else None
+    """The page id in a record id that :func:`write` gave."""
+    given = re.fullmatch(r"<urn:page:(-?\d+)>", name or "")
+    return int(given[1]) if given else None

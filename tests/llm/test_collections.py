@@ -1,9 +1,11 @@
 """Near duplicates, leaks, mixing, packing and archives. All texts are made up for these tests."""
 
 import datetime
+import gzip
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -137,6 +139,38 @@ def test_archives_return_every_page(spark):
     assert {i: r.refers_to for i, r in ends.items() if r.record_type == "revisit"} == {1: 2}
 
 
+def test_archives_are_plain_gzip_with_a_member_per_record(spark, tmp_path):
+    pages = [(i, "http://a.example/", f"page {i} " * 300) for i in range(5)]
+    archives = warc_chunks.write(spark.createDataFrame(pages, "page_id long, url string, html string"), f"file://{tmp_path}/warc").collect()
+    texts = []
+    for archive in archives:
+        left = open(archive.path.removeprefix("file://"), "rb").read()
+        while left:
+            member = zlib.decompressobj(31)
+            texts.append(member.decompress(left))
+            left = member.unused_data
+    assert len(texts) == sum(a.records for a in archives) == 5
+    assert all(t.startswith(b"WARC/1.1\r\n") and t.endswith(b"\r\n\r\n") for t in texts)
+    assert {t.split(b"\r\n\r\n")[2].decode() for t in texts} == {html for _, _, html in pages}
+
+
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    # A made-up archive: a description of the writer, then a page with a name and headers of its own.
+    http = b"HTTP/1.1 200 OK\r\nX-Served-By: someone\r\n\r\n<p>hi</p>"
+    records = [b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 7\r\n\r\nx: y\r\n\n\r\n\r\n",
+               b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Type: application/http; msgtype=response\r\n"
+               b"Content-Length: %d\r\n\r\n%s\r\n\r\n" % (len(http), http)]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    rows = warc_chunks.read(spark.createDataFrame([(f"file://{tmp_path}/other.warc.gz",)], "path string")).collect()
+    assert [(r.page_id, bytes(r.data), r.payload_bytes) for r in rows] == [(None, b"<p>hi</p>", 9)]
+
+
+def test_an_existing_position_is_replaced_by_the_mixture(spark):
+    table = spark.createDataFrame([(i, "a b c", "s", 7.0) for i in range(20)], "doc_id long, text string, source string, position double")
+    mixed = pipeline_stages.mix_sources(spark, table, "")
+    assert mixed.columns == table.columns and mixed.where("position = 7").count() == 0
+
+
 def test_toxicity_finds_held_out_insults():
     texts, label = [], []
     for i in range(600):

@@ -61,6 +61,15 @@ def test_line_statistics_and_verdict(spark, documents):
     assert got[3].n_dup_lines == 1 and "reserved" not in got[3].text
 
 
+def test_a_text_is_judged_alone(spark):
+    first = " ".join(f"word{i}" for i in range(30)) + " by these terms of"
+    texts = [first, " use " + first, first + " use."]
+    together = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.n_removed_lines for r in line_cleaning.clean(together).collect()}
+    alone = {i: line_cleaning.clean(together.where(f"doc_id = {i}")).first().n_removed_lines for i in range(3)}
+    assert got == alone
+
+
 def test_secrets_match_regular_expressions_and_are_scanned_once(spark, documents):
     ledger = new_folder(spark, "test-ledger")
     found = secret_ledger.scan(documents, ledger, "doc_id", "text").collect()
