@@ -1,5 +1,6 @@
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,28 +27,23 @@ def _title(app, release, is_free=None):
     return (app, f"t{app}", "RPG", "Pub", release, 100, 90.0, dt.date(2020, 1, 1), is_free)
 
 
-def test_feature_values(spark):
-    titles = _titles(spark, [_title(1, dt.date(2020, 1, 1))])
-    events = _events(spark, [
-        (1, dt.date(2020, 1, 15), 0), (1, dt.date(2020, 4, 1), 10),
-        (1, dt.date(2020, 7, 1), 20), (1, dt.date(2021, 1, 1), 30),
-    ])
-    r = compute_discount_features(titles, events).collect()[0]
-    assert r.num_discount_events == 3
-    assert r.avg_discount_depth == pytest.approx(20.0)
-    assert r.discount_depth_std == pytest.approx(10.0)
-    assert r.time_to_first_discount_days == pytest.approx(91.0)
-    assert r.discount_frequency_per_year == pytest.approx(3 / ((366 - 91) / 365.25))
-    assert r.discount_depth_trend == pytest.approx(25.5882, abs=1e-3)
-
-
-def test_trend_is_clipped(spark):
-    titles = _titles(spark, [_title(1, dt.date(2015, 4, 1))])
-    events = _events(spark, [
-        (1, dt.date(2015, 4, 30), 15), (1, dt.date(2015, 6, 11), 66),
-        (1, dt.date(2015, 6, 15), 80), (1, dt.date(2015, 6, 16), 66),
-    ])
-    assert compute_discount_features(titles, events).collect()[0].discount_depth_trend == 100.0
+def test_features_equal_a_plain_recomputation(spark):
+    """Random discount histories, steep ones among them, against NumPy's least squares and moments."""
+    rng = np.random.default_rng(11)
+    release = dt.date(2023, 5, 9)
+    histories = {app: sorted((int(day), int(rng.integers(1, 96))) for day in rng.choice(span, size=rng.integers(3, 9), replace=False))
+                 for app, span in enumerate([12, 40, 300, 900, 2500] * 4)}
+    rows = [(app, release + dt.timedelta(days=day), discount) for app, history in histories.items() for day, discount in history]
+    got = {r.app_id: r for r in compute_discount_features(_titles(spark, [_title(app, release) for app in histories]), _events(spark, rows)).collect()}
+    assert got.keys() == histories.keys()
+    trends = []
+    for app, history in histories.items():
+        days, depth = np.array(history, float).T
+        trends.append(365.25 * np.polyfit(days, depth, 1)[0])
+        want = (depth.mean(), depth.std(ddof=1), len(days) * 365.25 / max(days[-1] - days[0], 30), days[0], np.clip(trends[-1], -100, 100))
+        assert [getattr(got[app], c) for c in ("avg_discount_depth", "discount_depth_std", "discount_frequency_per_year",
+                                               "time_to_first_discount_days", "discount_depth_trend")] == pytest.approx(want)
+    assert max(map(abs, trends)) > 100 > min(map(abs, trends))
 
 
 def test_minimum_events_free_titles_and_zero_rows(spark):

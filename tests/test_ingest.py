@@ -63,15 +63,16 @@ def test_details_payload_cases(spark):
     assert reasons == {3: "not_successful", 4: "no_data", 5: "not_json", 6: "no_entry", 8: "no_data"}
 
 
-def test_release_date_formats(spark):
+def test_release_dates_are_read_in_every_store_format(spark):
+    """Write dates the way the store does and read them back, as exactly as each format tells them."""
     from pricelens.functions.scalars import parse_release_date
-    raw = ["21 Dec, 2020", "Dec 21, 2020", "21 December 2020", "Dec 2020", "2020", None, "", "Coming soon",
-           "not a date", "  5 Aug, 2019 ", "Q2 2024"]
-    df = spark.createDataFrame([(r,) for r in raw], "r string")
-    got = [r[0] for r in df.select(parse_release_date("r")).collect()]
-    d = dt.date
-    assert got == [d(2020, 12, 21), d(2020, 12, 21), d(2020, 12, 21), d(2020, 12, 1), d(2020, 1, 1),
-                   None, None, None, None, d(2019, 8, 5), None]
+    want = {"soon, maybe": None, " ": None, "Q3 2031": None, "31 Feb, 2022": None}
+    for day in (dt.date(1998, 3, 7), dt.date(2013, 10, 30), dt.date(2024, 2, 29)):
+        for text in (f"{day.day} {day:%b, %Y}", f"{day:%b} {day.day}, {day.year}", f" {day.day} {day:%B  %Y}\t"):
+            want[text] = day
+        want[f"{day:%b %Y}"], want[f"{day:%Y}"] = day.replace(day=1), day.replace(month=1, day=1)
+    rows = spark.createDataFrame([(text,) for text in want], "text string")
+    assert {r.text: r.day for r in rows.select("text", parse_release_date("text").alias("day")).collect()} == want
 
 
 def test_release_dates_agree_with_strptime(spark, odd):
