@@ -1,12 +1,13 @@
-"""Backtest of stored hit probabilities against what happened after they were scored."""
+"""Backtests of stored hit probabilities and deal scores against what happened after they were scored."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.scalars import is_paid, utc_date
+from pricelens.functions.scalars import is_paid, utc_date, verdict
 from pricelens.operators.keyed import first_arrivals
+from pricelens.operators.latest import latest_where
 from pricelens.operators.metrics import binary_metrics
 from pricelens.sources.tables import Tables
 
@@ -44,6 +45,56 @@ def hit_score_backtest(spark: SparkSession, root: str) -> DataFrame:
     return compute_backtest(t.hit_scores, t.titles, t.price_events)
 
 
+def compute_verdict_backtest(deal_scores: DataFrame, titles: DataFrame, price_events: DataFrame, wait_days: int = 30) -> DataFrame:
+    """Per verdict: how many titles became cheaper within ``wait_days`` of their score, and by how much.
+
+    A title's saving is the drop from its price on the scoring day to the lowest one after it, in
+    percent, 0 when it never got cheaper. Titles without a price before or after the scoring day
+    are left out, and so are scores whose waiting time ends after the latest price date.
+    """
+    last_day = price_events.select(F.max("date")).scalar()
+    scored = (
+        deal_scores.where("composite_score is not null")
+        .join(titles.where(is_paid()).select("app_id"), "app_id", "left_semi")
+        .select("app_id", verdict("composite_score").alias("verdict"), utc_date("last_updated").alias("s"))
+        .where(F.date_add("s", wait_days) <= last_day)
+    )
+    after = (F.col("date") > F.col("s")) & (F.col("date") <= F.date_add("s", wait_days))
+    prices = first_arrivals(price_events).where("price is not null").join(scored, "app_id").groupBy("app_id", "verdict", "s").agg(
+        latest_where(F.col("price"), F.col("date") <= F.col("s")).alias("price_then"), F.min(F.when(after, F.col("price"))).alias("lowest"))
+    drop = F.greatest(F.lit(0.0), 100.0 * (F.col("price_then") - F.col("lowest")) / F.col("price_then"))
+    return prices.where("price_then > 0 and lowest is not null").groupBy("verdict").agg(
+        F.count("*").alias("n_titles"), F.count_if(F.col("lowest") < F.col("price_then")).alias("n_cheaper_later"),
+        F.avg(drop).alias("mean_saving_pct"))
+
+
+def deal_verdict_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What buyers would have saved by waiting a month, per verdict of the stored deal scores."""
+    t = Tables(spark, root)
+    return compute_verdict_backtest(t.deal_scores, t.titles, t.price_events)
+
+
+DEAL_VERDICT_BACKTEST_SQL = """
+WITH ev AS (
+  SELECT * FROM price_events
+  QUALIFY row_number() OVER (PARTITION BY app_id, date, source ORDER BY landed_at, seq) = 1
+), s AS (
+  SELECT DISTINCT d.app_id, (d.last_updated AT TIME ZONE 'UTC')::DATE AS day,
+         CASE WHEN composite_score >= 65 THEN 'Buy now' WHEN composite_score >= 35 THEN 'Decent deal' ELSE 'Wait for a better price' END AS verdict
+  FROM deal_scores d JOIN titles t USING (app_id)
+  WHERE composite_score IS NOT NULL AND last_updated IS NOT NULL AND NOT coalesce(t.is_free, false)
+), p AS (
+  SELECT s.verdict,
+    (SELECT price FROM ev WHERE ev.app_id = s.app_id AND date <= day AND price IS NOT NULL
+     ORDER BY date DESC, landed_at DESC, seq DESC LIMIT 1) AS price_then,
+    (SELECT min(price) FROM ev WHERE ev.app_id = s.app_id AND date > day AND date <= day + 30) AS lowest
+  FROM s WHERE day + 30 <= (SELECT max(date) FROM price_events)
+)
+SELECT verdict, count(*) AS n_titles, count(*) FILTER (WHERE lowest < price_then) AS n_cheaper_later,
+       avg(greatest(0, 100 * (price_then - lowest) / price_then)) AS mean_saving_pct
+FROM p WHERE price_then > 0 AND lowest IS NOT NULL GROUP BY verdict
+"""
+
 HIT_SCORE_BACKTEST_SQL = """
 WITH ev AS (
   SELECT * FROM price_events

@@ -1,4 +1,4 @@
-"""What price history tells about current prices, stored segments and store-wide sales."""
+"""What price history tells about current prices, review scores, stored segments and store-wide sales."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricelens import params
 from pricelens.functions.scalars import is_paid
 from pricelens.operators.keyed import first_arrivals
-from pricelens.operators.latest import arrival_order
+from pricelens.operators.latest import arrival_order, latest
 from pricelens.sources.tables import Tables
 
 
@@ -108,6 +108,26 @@ def sale_window_results(spark: SparkSession, root: str) -> DataFrame:
     return compute_sale_windows(t.titles, t.price_events)
 
 
+def compute_review_trend(titles: DataFrame, price_events: DataFrame) -> DataFrame:
+    """Per title with review snapshots: its latest score, the change since tracking began, and the yearly trend.
+
+    The trend is the least-squares slope over the days of the snapshots; a single day has none.
+    """
+    score, day = F.col("review_score_snapshot"), F.unix_date("date").cast("double")
+    slope = F.when(F.min(score) == F.max(score), 0.0).otherwise(F.regr_slope(score, day) * params.DAYS_PER_YEAR)
+    trends = first_arrivals(price_events).where(score.isNotNull()).groupBy("app_id").agg(
+        F.count("*").alias("n_snapshots"), latest(score).alias("latest_score"),
+        F.when(F.min("date") < F.max("date"), slope).alias("trend_per_year"))
+    change = F.col("latest_score") - F.col("review_score_pct")
+    return titles.join(trends, "app_id").select("app_id", "n_snapshots", "latest_score", change.alias("change_since_tracking"), "trend_per_year")
+
+
+def review_score_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each title's review score is improving or declining."""
+    t = Tables(spark, root)
+    return compute_review_trend(t.titles, t.price_events)
+
+
 # Reference SQL (DuckDB) for the results above, used to test them.
 _KEYED = """
 ev AS (
@@ -158,3 +178,10 @@ SELECT window_start, window_end, count(*) AS n_titles, count(depth) AS n_on_sale
        count(*) FILTER (WHERE depth > coalesce(best, -1)) AS n_new_best
 FROM t GROUP BY window_start, window_end
 """
+
+REVIEW_SCORE_TREND_SQL = "WITH " + _KEYED + """
+SELECT t.app_id, count(*) AS n_snapshots, arg_max(review_score_snapshot, (date, landed_at, seq)) AS latest_score,
+       latest_score - any_value(t.review_score_pct) AS change_since_tracking,
+       CASE WHEN count(DISTINCT date) > 1 THEN regr_slope(review_score_snapshot, date - DATE '2020-01-01') * 365.25 END AS trend_per_year
+FROM ev JOIN titles t USING (app_id) WHERE review_score_snapshot IS NOT NULL GROUP BY t.app_id
+"""

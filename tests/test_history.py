@@ -1,8 +1,8 @@
-"""Price percentiles, segment drift, sale results and payload rejects against plain SQL."""
+"""Price percentiles, trends, drift, sale results, verdicts, current titles and rejects against plain SQL."""
 
 import pytest
 
-from pricelens.plans import history, rejects
+from pricelens.plans import backtest, history, rejects, titles
 from pricelens.sources.store import Store
 from tests.oracle import assert_same
 
@@ -12,6 +12,9 @@ from tests.oracle import assert_same
     (history.title_price_percentile, history.TITLE_PRICE_PERCENTILE_SQL),
     (history.segment_drift, history.SEGMENT_DRIFT_SQL),
     (history.sale_window_results, history.SALE_WINDOW_RESULTS_SQL),
+    (history.review_score_trend, history.REVIEW_SCORE_TREND_SQL),
+    (backtest.deal_verdict_backtest, backtest.DEAL_VERDICT_BACKTEST_SQL),
+    (titles.current_titles, titles.CURRENT_TITLES_SQL),
     (rejects.payload_rejects, rejects.PAYLOAD_REJECTS_SQL),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_equals_sql(spark, request, which, job, sql):
@@ -24,3 +27,23 @@ def test_rejects_are_stored_once(spark, odd, scratch_dir):
     first = rejects.run_payload_rejects(spark, store)
     assert first == rejects.payload_rejects(spark, odd).count() > 0
     assert rejects.run_payload_rejects(spark, store) == first
+
+
+def test_current_titles_stay_current(spark, odd, scratch_dir):
+    store = Store(spark, odd, f"{scratch_dir}/wh")
+    stored = store.read("titles").toPandas()
+    assert titles.run_current_titles(spark, store) == len(stored)
+    current = store.read("current_titles", store.read("titles").schema)
+    again = titles.compute_current_titles(current, store.read("detail_payloads"), store.read("review_payloads"))
+    assert again.exceptAll(current).count() == 0 and store.read("titles").toPandas().equals(stored)
+
+
+def test_review_trend_example(spark):
+    titles_ = spark.createDataFrame([(1, 79.0), (2, None), (3, 50.0)], "app_id long, review_score_pct double")
+    rows = [(1, "2026-01-01", 80.0), (1, "2026-01-11", 81.0), (1, "2026-01-21", 82.0), (2, "2026-01-01", 64.1), (2, "2026-03-01", 64.1), (3, "2026-01-01", 51.0)]
+    events = spark.createDataFrame([(i, a, d, s) for i, (a, d, s) in enumerate(rows)], "seq long, app_id long, date string, review_score_snapshot double").selectExpr(
+        "seq", "app_id", "cast(date as date) date", "review_score_snapshot", "'daily_scrape' source", "timestamp'2026-02-01' landed_at")
+    got = {r.app_id: r for r in history.compute_review_trend(titles_, events).collect()}
+    assert (got[1].change_since_tracking, got[1].trend_per_year) == (3.0, pytest.approx(36.525))
+    assert (got[2].change_since_tracking, got[2].trend_per_year) == (None, 0.0)
+    assert (got[3].n_snapshots, got[3].trend_per_year) == (1, None)
