@@ -19,7 +19,16 @@ from pricelens.operators.keyed import PRICE_KEY, delete_keys
 from pricelens.plans.ingest import DERIVED_TABLES, apply_free_flags, compute_daily_ingest, latest_free_flags, with_arrival
 from pricelens.sources.store import Store
 from pricelens.sources.tables import read_table, table_path
-from pricelens.streaming.runner import append_stream, each_batch, file_stream, overwrite_partitions, stored, work_dir, write_batch
+from pricelens.streaming.runner import (
+    append_stream,
+    each_batch,
+    file_stream,
+    overwrite_partitions,
+    stored,
+    stored_bytes,
+    work_dir,
+    write_batch,
+)
 
 DAY = T.StructField("day", T.DateType())
 LANDED = T.StructType([
@@ -69,7 +78,8 @@ def stream_daily_ingest(spark: SparkSession, root: str, max_files_per_trigger: i
 
     both = payload_stream("detail_payloads", schemas.DETAIL_PAYLOADS, "details").unionByName(
         payload_stream("review_payloads", schemas.REVIEW_PAYLOADS, "reviews"))
-    append_stream(both, landed, f"{work}/landed_checkpoint", "day")
+    size = sum(stored_bytes(spark, table_path(root, name)) for name in ("detail_payloads", "review_payloads"))
+    append_stream(both, landed, f"{work}/landed_checkpoint", "day", size)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         days = [row[0] for row in batch.select("day").distinct().collect()]
