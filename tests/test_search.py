@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.plans import search
 from tests.oracle import assert_same
@@ -44,6 +45,27 @@ def test_search_cases(spark):
     assert 13 not in answers
 
 
+def test_a_common_term_gathers_matches_of_the_first_titles_only(spark):
+    # Title names are made up for the test; more reviews come with higher numbers, none with title 0.
+    named = _titles(spark, [(i, f"Common {'Rare' if i % 50 == 0 else 'Name'} {i}", i or None) for i in range(300)]).selectExpr(
+        "*", "lower(name) fname")
+    terms = spark.createDataFrame([("common", "%common%", "co"), ("rare", "%rare%", "ra")], "term string, pattern string, gram string")
+    found = {}
+    for r in search.leading_matches(terms, named, limit=20, tasks=3, first=40).collect():
+        found.setdefault(r.term, []).append(r.app_id)
+    assert sorted(found["common"]) == list(range(260, 300))
+    assert sorted(found["rare"]) == [0, 50, 100, 150, 200, 250]
+
+
+def test_matching_is_spread_over_tasks(spark):
+    # Title names are made up for the test.
+    titles = _titles(spark, [(i, f"Common Name {i}", i) for i in range(300)]).coalesce(1)
+    terms = spark.createDataFrame([("common", "%common%", "co")], "term string, pattern string, gram string")
+    matches = search.leading_matches(terms, titles.selectExpr("*", "lower(name) fname"), limit=20, tasks=4, first=300)
+    per_task = matches.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 300 and max(r["count"] for r in per_task) < 200
+
+
 def test_search_matches_brute_force(spark, odd):
     titles = spark.read.parquet(f"{odd}/titles.parquet").select("app_id", "name", "review_count").collect()
     log = spark.read.parquet(f"{odd}/search_log.parquet").collect()
