@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor
 
-from pricelens.operators.keyed import first_arrivals
+from pricelens.operators.keyed import ARRIVAL_ORDER, first_arrivals
 from pricelens.streaming.prices import KEYED_LAYOUT, keyed_prices
-from pricelens.streaming.runner import append_stream, file_stream, stored, work_dir
+from pricelens.streaming.runner import append_stream, file_stream, shuffle_tasks, stored, stored_bytes, work_dir
 from pricelens.udfs import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -42,24 +43,40 @@ def new_deal_edges(price_events: DataFrame) -> DataFrame:
     }).where("previous_date is not null and discount_pct > 0 and coalesce(previous_discount_pct, 0) = 0").select(*EDGE_SCHEMA.fieldNames())
 
 
+def _rows_by_title(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per title, listing its rows in arrival order, for a task that holds all rows of its titles.
+
+    A row dated before an earlier one of the same title is ignored whatever came before the
+    batch, so it is left out here.
+    """
+    rows = [batch for batch in batches if batch.num_rows]
+    if rows:
+        table = pa.Table.from_batches(rows).sort_by([(column, "ascending") for column in ("app_id", *ARRIVAL_ORDER)])
+        day, title = table["day"].to_pandas(), table["app_id"].to_pandas()
+        table = table.filter(pa.array(day.eq(day.groupby(title).cummax())))
+        title = table["app_id"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, title[1:] != title[:-1]])
+        bounds = pa.array(np.r_[starts, len(title)], pa.int32())
+        lists = [pa.ListArray.from_arrays(bounds, pa.concat_arrays(table[column].chunks)) for column in ("day", "source", "price", "discount_pct")]
+        yield pa.RecordBatch.from_arrays([pa.array(title[starts]), *lists], ["app_id", "days", "sources", "prices", "discounts"])
+
+
 class EdgeFinder(StatefulProcessor):
     """Remembers each title's last accepted row and returns the edges among new rows."""
 
     def init(self, handle) -> None:
         self.last = handle.getValueState("last", "day int, discount_pct int")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(rows)).sort_values(["landed_at", "seq"], ignore_index=True)
-        if self.last.exists():
-            day, discount = self.last.get()
-            new = pd.concat([pd.DataFrame({"day": [day], "discount_pct": [discount]}), new], ignore_index=True)
-        accepted = new[~(new["day"] < new["day"].cummax().shift())]
-        before = accepted[["day", "discount_pct"]].shift()
-        edge = before["day"].notna() & (accepted["discount_pct"] > 0) & (before["discount_pct"].fillna(0) == 0)
-        newest = accepted.iloc[-1]
-        self.last.update((int(newest["day"]), None if pd.isna(newest["discount_pct"]) else int(newest["discount_pct"])))
-        yield accepted[edge].assign(app_id=key[0], previous_day=before["day"][edge], previous_discount_pct=before["discount_pct"][edge])[
-            ["app_id", "day", "source", "price", "discount_pct", "previous_day", "previous_discount_pct"]]
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        last = self.last.get()
+        for row in rows:
+            for day, source, price, discount in zip(row.days, row.sources, row.prices, row.discounts):
+                if last is None or day >= last[0]:
+                    if last is not None and (discount or 0) > 0 and (last[1] or 0) == 0:
+                        yield Row(app_id=key[0], day=day, source=source, price=price, discount_pct=discount,
+                                  previous_day=last[0], previous_discount_pct=last[1])
+                    last = (day, discount)
+        self.last.update(last)
 
     def close(self) -> None:
         pass
@@ -76,7 +93,10 @@ def stream_new_deal_edges(spark: SparkSession, root: str, max_files_per_trigger:
     keyed, edges = keyed_prices(spark, root, work, max_files_per_trigger), f"{work}/edges"
     rows = file_stream(spark, keyed, KEYED_LAYOUT).select(
         "app_id", F.unix_date("date").alias("day"), "source", "price", "discount_pct", "landed_at", "seq")
-    found = rows.groupBy("app_id").transformWithStateInPandas(
+    # Python handles a title's rows at once: handing them over one by one costs far more than the work itself.
+    titles = rows.repartition(shuffle_tasks(spark, stored_bytes(spark, keyed)), "app_id").mapInArrow(
+        _rows_by_title, "app_id long, days array<int>, sources array<string>, prices array<double>, discounts array<int>")
+    found = titles.groupBy("app_id").transformWithState(
         EdgeFinder(), "app_id long, day int, source string, price double, discount_pct int, previous_day int, previous_discount_pct int",
         "Append", "None")
     append_stream(found.select("app_id", F.date_from_unix_date("day").alias("date"), "source", "price", "discount_pct",
